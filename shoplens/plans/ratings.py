@@ -17,15 +17,21 @@ def run_load_rating_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.replay_rating_exports(tables.rating_exports(spark, tables_dir))
 
 
-LOAD_RATING_EXPORTS_SQL = """
-SELECT item_id,
-       arg_max(CASE WHEN average_rating = '' THEN NULL
-                    ELSE TRY_CAST(average_rating AS DOUBLE) END,
-               (exported_at, export_id)) AS average_rating,
-       arg_max(export_id, (exported_at, export_id)) AS export_id
-FROM rating_exports
-WHERE NOT (item_id = 'item_id' AND average_rating = 'average_rating')
-GROUP BY item_id
+_REPLAYED_EXPORTS_CTE = """
+replayed AS (
+  SELECT item_id,
+         CASE WHEN average_rating = '' THEN NULL
+              ELSE TRY_CAST(average_rating AS DOUBLE) END AS average_rating,
+         export_id,
+         row_number() OVER (PARTITION BY item_id
+                            ORDER BY exported_at DESC, export_id DESC) AS newest
+  FROM rating_exports
+  WHERE NOT (item_id = 'item_id' AND average_rating = 'average_rating'))
+"""
+
+LOAD_RATING_EXPORTS_SQL = f"""
+WITH {_REPLAYED_EXPORTS_CTE}
+SELECT item_id, average_rating, export_id FROM replayed WHERE newest = 1
 """
 
 
@@ -104,14 +110,9 @@ def run_publish_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
                            f"{work}/results", f"{work}/checkpoint")
 
 
-_OLD_TABLE_CTE = """
-old AS (
-  SELECT item_id,
-         arg_max(CASE WHEN average_rating = '' THEN NULL
-                      ELSE TRY_CAST(average_rating AS DOUBLE) END,
-                 (exported_at, export_id)) AS average_rating
-  FROM rating_exports WHERE NOT (item_id = 'item_id' AND average_rating = 'average_rating')
-  GROUP BY item_id),
+_OLD_TABLE_CTE = f"""
+{_REPLAYED_EXPORTS_CTE},
+old AS (SELECT item_id, average_rating FROM replayed WHERE newest = 1),
 new AS (
   SELECT item_id, avg(review_stars) AS average_rating FROM review_events
   WHERE item_id IS NOT NULL GROUP BY item_id)

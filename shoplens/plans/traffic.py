@@ -271,6 +271,6 @@ SELECT item_id, title, description, category,
                     CASE WHEN length(title) > 16 THEN 'title' END,
                     CASE WHEN length(description) > 64 THEN 'description' END,
                     CASE WHEN length(category) > 16 THEN 'category' END],
-                   x -> x IS NOT NULL) AS too_long
+                   lambda x: x IS NOT NULL) AS too_long
 FROM catalog_items
 """
