@@ -32,15 +32,14 @@ def _task_summaries(eps: float, k: int):
     def summarize(batches):
         import pandas as pd
 
-        counts = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = pdf.groupby(["window_start", "item_key"], sort=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None:
+        parts = [pdf.groupby(["window_start", "item_key"], sort=False).size()
+                 .rename("part_count").reset_index()
+                 for pdf in batches if not pdf.empty]
+        if not parts:
             return
-        frame = counts.rename("part_count").reset_index()
+        frame = (pd.concat(parts, ignore_index=True)
+                 .groupby(["window_start", "item_key"], sort=False)["part_count"].sum()
+                 .reset_index())
         window_rows = frame.groupby("window_start")["part_count"].transform("sum")
         window_keys = frame.groupby("window_start")["item_key"].transform("size")
         keep = (frame["part_count"] > eps * window_rows) | (window_keys <= k)
