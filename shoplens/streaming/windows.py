@@ -76,7 +76,7 @@ def _counter(close_after_ms: int):
 def closed_window_counts(stream: DataFrame, key: str, seconds: int = DEFAULT_WINDOW_SECONDS,
                          lateness_seconds: int = DEFAULT_ALLOWED_LATENESS_SECONDS,
                          watermark_delay: str = "10 minutes", block_windows: int = 60,
-                         salts: int = 4) -> DataFrame:
+                         salts: int = 2) -> DataFrame:
     """Closed-window partial counts (window_start, key, views_count).
 
     Each window is emitted once, in one micro-batch, as partial counts per
