@@ -237,7 +237,8 @@ def backfill_blocklist(views: DataFrame, first_day: dt.date, last_day: dt.date,
     rows = views.where((F.col("timestamp") >= F.timestamp_seconds(F.lit(start)))
                        & (F.col("timestamp") < F.timestamp_seconds(F.lit(end))))
     daily = abuse.suspicious_ips(rows, by=[utc_day("timestamp").alias("day")])
-    last_run = F.unix_seconds(F.to_timestamp(F.max("day"))) + F.lit(run_hour * 3600)
+    last_run = (F.unix_date(F.max("day")).cast("bigint") * F.lit(86400)
+                + F.lit(run_hour * 3600))
     return daily.groupBy("user_ip").agg(
         F.count(F.lit(1)).cast("int").alias("flagged_days"),
         (last_run + F.lit(ttl_seconds)).alias("expires_on"))

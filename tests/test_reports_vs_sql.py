@@ -51,3 +51,20 @@ def test_report_matches_sql(spark, sf001, run, sql):
 @pytest.mark.parametrize("run, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd, run, sql):
     assert_same_rows(run(spark, odd), odd, sql)
+
+
+ZONE_CASES = [c for c in CASES if c[0] in (
+    traffic.run_ip_activity_by_day, traffic.run_top_items_per_window,
+    traffic.run_late_views_per_window, blocking.run_blocked_traffic_by_day,
+    blocking.run_backfill_blocklist, blocking.run_refresh_blocklist,
+    traffic.run_distinct_ips_per_day)]
+
+
+@pytest.mark.parametrize("run, sql", ZONE_CASES, ids=[c[0].__name__ for c in ZONE_CASES])
+def test_results_do_not_depend_on_session_zone(spark, sf001, run, sql):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(run(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
