@@ -45,6 +45,19 @@ def with_verdicts(reviews: DataFrame, model: PipelineModel, malformed: Column,
             .drop("_pre_reason", "_spam"))
 
 
+def drop_blank_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews whose title and text are not both ''; NULL parts are kept."""
+    return reviews.where(~is_blank())
+
+
+def drop_spam(reviews: DataFrame, model: PipelineModel) -> DataFrame:
+    """Reviews with title and text whose full text the model calls not spam."""
+    complete = reviews.where(F.col("review_title").isNotNull()
+                             & F.col("review_text").isNotNull())
+    scored = score_spam(complete, model, full_text(), out="_spam")
+    return scored.where(F.col("_spam") == 0).drop("_spam")
+
+
 def review_malformed() -> Column:
     """A review misses a field the checks need."""
     return (F.col("user_ip").isNull() | F.col("review_title").isNull()

@@ -9,6 +9,7 @@ from shoplens.operators import ratings, reports
 from shoplens.session import new_work_dir
 from shoplens.sinks.files import export_csv, read_latest_version, write_version
 from shoplens.sources import tables
+from shoplens.sources.files import watch_results
 from shoplens.sources.schemas import RATINGS_CSV_SCHEMA
 
 
@@ -80,10 +81,7 @@ def merge_exports_into_table(spark: SparkSession, prefix: str, table: str,
         merged = new if old is None else ratings.merge_ratings(old, new)
         write_version(merged, table)
 
-    stream = (spark.readStream.schema(RATINGS_CSV_SCHEMA).option("header", "true")
-              .option("pathGlobFilter", "*.csv").option("nullValue", "\u0000")
-              .option("emptyValue", "").csv(prefix)
-              .select("item_id", "average_rating", "_metadata"))
+    stream = watch_results(spark, prefix, RATINGS_CSV_SCHEMA)
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -27,8 +27,7 @@ SELECT item_id, avg(review_stars) AS average_rating FROM review_events GROUP BY
 
 def run_drop_blank_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews whose title and text are not both empty."""
-    reviews = tables.review_events(spark, tables_dir)
-    return reviews.where(~is_blank())
+    return moderation.drop_blank_reviews(tables.review_events(spark, tables_dir))
 
 
 DROP_BLANK_REVIEWS_SQL = """
@@ -144,10 +143,8 @@ def run_score_review_spam(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_drop_spam_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews with title and text that the model does not call spam."""
     model = trained_model(spark, tables_dir)
-    reviews = tables.review_events(spark, tables_dir).where(
-        F.col("review_title").isNotNull() & F.col("review_text").isNotNull())
-    scored = spam.score_spam(reviews, model, full_text(), out="_spam")
-    return scored.where(F.col("_spam") == 0).select(*REVIEW_EVENT_COLUMNS)
+    return moderation.drop_spam(tables.review_events(spark, tables_dir), model).select(
+        *REVIEW_EVENT_COLUMNS)
 
 
 def review_verdicts(reviews: DataFrame, blocklist: DataFrame, model: PipelineModel,

@@ -81,3 +81,30 @@ def text_corpus_messages(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a tab-separated message file; one message per line."""
     return text_corpus_messages(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
+def read_event_stream(spark: SparkSession, path: str, schema, fmt: str = "json",
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Views or reviews arriving as files under ``path``, as an unbounded table.
+
+    The schema is fixed; ``max_files_per_trigger`` bounds a micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "json":
+        reader = reader.option("timestampFormat", ARCHIVE_TIME_FORMAT)
+    return reader.format(fmt).load(path)
+
+
+def watch_results(spark: SparkSession, prefix: str, schema) -> DataFrame:
+    """Each new ``.csv`` file under ``prefix`` (UTF-8, with header), as a stream.
+
+    Fields are read as text exactly as written: an empty field stays ''.
+    The file's name and modification time come with every row in
+    ``_metadata``.
+    """
+    return (spark.readStream.schema(schema).option("header", "true")
+            .option("pathGlobFilter", "*.csv").option("nullValue", "\u0000")
+            .option("emptyValue", "").csv(prefix)
+            .select(*schema.fieldNames(), "_metadata"))

@@ -206,3 +206,65 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.streaming.batches import read_batches
 
     return read_batches(spark, root, ALERT_SCHEMA, fmt="json")
+
+
+def start_ingest_views(spark: SparkSession, views: DataFrame, blocklist_path: str,
+                       root: str) -> list[StreamingQuery]:
+    """Views pipeline: live-blocklist filter, then the hour-folder archive.
+
+    Folders below ``root``: ``handoff``, ``archive`` and one checkpoint per query.
+    """
+    from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
+
+    return [
+        start_view_filter(views, blocklist_path, f"{root}/handoff", f"{root}/ck-filter"),
+        start_archive(spark, f"{root}/handoff", VIEW_EVENT_SCHEMA, f"{root}/archive",
+                      f"{root}/ck-archive"),
+    ]
+
+
+def start_ingest_reviews(spark: SparkSession, reviews: DataFrame, blocklist_path: str,
+                         model_path: str, root: str) -> list[StreamingQuery]:
+    """Reviews pipeline: moderation with the saved model, then the archive.
+
+    The model is loaded once here and serves every micro-batch of this run.
+    Dropped reviews and their reasons go to ``root/rejected``.
+    """
+    from shoplens.operators.spam import load_model
+    from shoplens.sources.schemas import REVIEW_EVENT_SCHEMA
+
+    model = load_model(model_path)
+    return [
+        start_review_moderation(reviews, blocklist_path, model, f"{root}/handoff",
+                                f"{root}/rejected", f"{root}/ck-moderate"),
+        start_archive(spark, f"{root}/handoff", REVIEW_EVENT_SCHEMA, f"{root}/archive",
+                      f"{root}/ck-archive"),
+    ]
+
+
+def start_monitor_trends(spark: SparkSession, views: DataFrame, blocklist_path: str,
+                         items: DataFrame, root: str,
+                         interval: str = "60 seconds") -> list[StreamingQuery]:
+    """Trend monitoring: filter views, then rank items (with alerts) and
+    categories per minute from the filtered hand-off, each query with its own
+    checkpoint so they restart independently. Rankings are delivered every
+    ``interval``.
+    """
+    from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
+
+    handoff = f"{root}/handoff"
+    filtering = start_view_filter(views, blocklist_path, handoff, f"{root}/ck-filter")
+    clean = spark.readStream.schema(VIEW_EVENT_SCHEMA).parquet(handoff)
+    items_query = _start(
+        closed_window_counts(clean, "item_id").writeStream.outputMode("append")
+        .foreachBatch(_ranking_writer(f"{root}/top-items", f"{root}/alerts",
+                                      ranking.DEFAULT_K, ranking.DEFAULT_ALERT_THRESHOLD)),
+        f"{root}/ck-items", False, interval)
+    categories = category_views(spark.readStream.schema(VIEW_EVENT_SCHEMA).parquet(handoff),
+                                items)
+    categories_query = _start(
+        closed_window_counts(categories, "category").writeStream.outputMode("append")
+        .foreachBatch(_ranking_writer(f"{root}/top-categories", None, ranking.DEFAULT_K,
+                                      ranking.DEFAULT_ALERT_THRESHOLD)),
+        f"{root}/ck-categories", False, interval)
+    return [filtering, items_query, categories_query]
