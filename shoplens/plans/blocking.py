@@ -265,39 +265,78 @@ FROM daily GROUP BY user_ip
 """
 
 
+def replay_cells(views: DataFrame, first_day: dt.date, last_day: dt.date,
+                 run_hour: int = DETECTION_HOUR_UTC) -> DataFrame:
+    """Views of the replayed days reduced to (day, IP, arrival period) cells.
+
+    Runs happen daily at ``run_hour`` and a flag blocks whole days from its
+    run on, so whether a view is blocked depends only on its IP and on which
+    run-to-run period it arrived in: period p covers arrivals in
+    [p run_hour, p + 1 run_hour). Each cell keeps the views, first and last
+    second of its rows. Only arrivals before the day's own run are kept.
+    """
+    start, end = _epoch(first_day), _epoch(last_day) + 86400
+    shift_us = run_hour * 3600 * 1_000_000
+    period = F.floor((F.unix_micros("arrived_at") - F.lit(shift_us)) / F.lit(86400 * 1_000_000))
+    rows = (views.where((F.col("timestamp") >= F.timestamp_seconds(F.lit(start)))
+                        & (F.col("timestamp") < F.timestamp_seconds(F.lit(end)))
+                        & F.col("user_ip").isNotNull() & F.col("arrived_at").isNotNull())
+            .select(F.unix_date(utc_day("timestamp")).alias("day"), "user_ip",
+                    period.cast("int").alias("period"), "timestamp"))
+    seconds = F.unix_seconds("timestamp")
+    return (rows.where(F.col("period") < F.col("day"))
+            .groupBy("day", "user_ip", "period")
+            .agg(F.count(F.lit(1)).alias("views_count"), F.min(seconds).alias("first_second"),
+                 F.max(seconds).alias("last_second")))
+
+
 def blocklist_feedback_replay(spark: SparkSession, views: DataFrame, first_day: dt.date,
                               last_day: dt.date, work_dir: str,
                               run_hour: int = DETECTION_HOUR_UTC,
-                              ttl_seconds: int = abuse.DEFAULT_TTL_SECONDS) -> DataFrame:
+                              ttl_seconds: int = abuse.DEFAULT_TTL_SECONDS,
+                              min_rate: float = abuse.DEFAULT_MIN_RATE) -> DataFrame:
     """Replay the daily detection in order, feeding each day's flags back.
 
     Day d's run (at ``run_hour`` UTC) checks the views timestamped on d that
     arrived before the run and that the flags of earlier runs did not block
     at their arrival. Its flags block their IPs for arrivals in
-    [run, run + ttl). Each day depends on all earlier ones, so the days run
-    in sequence; each day's flags are written to ``work_dir`` and read back,
-    which keeps every step's plan short and lets a lost executor be
-    recomputed from stored flags instead of from the first day.
+    [run, run + ttl), a whole number of days.
+
+    One pass reduces the views to (day, IP, arrival period) cells, written
+    partitioned by day below ``work_dir``; that also cuts the lineage. Each
+    day depends on all earlier ones, so the days then run in sequence, each
+    reading only its own partition of cells and the flags written so far, and
+    appending its flags. A lost executor recomputes from the stored cells and
+    flags, never from the raw views.
     """
-    flags_path = f"{work_dir.rstrip('/')}/flags"
+    if ttl_seconds % 86400:
+        raise ValueError("the replay needs blocks of whole days")
+    block_days = ttl_seconds // 86400
+    root = work_dir.rstrip("/")
+    replay_cells(views, first_day, last_day, run_hour).write.partitionBy("day") \
+        .parquet(f"{root}/cells")
+    cells = spark.read.parquet(f"{root}/cells")
+    flags_path = f"{root}/flags"
     day = first_day
     written = False
     while day <= last_day:
-        run_epoch = _epoch(day, run_hour)
-        day_rows = (views.where(
-            (F.col("timestamp") >= F.timestamp_seconds(F.lit(_epoch(day))))
-            & (F.col("timestamp") < F.timestamp_seconds(F.lit(_epoch(day) + 86400)))
-            & (F.col("arrived_at") < F.timestamp_seconds(F.lit(run_epoch)))))
+        day_number = (day - dt.date(1970, 1, 1)).days
+        rows = cells.where(F.col("day") == F.lit(day_number))
         if written:
-            earlier = spark.read.parquet(flags_path)
-            log = earlier.select("user_ip", "expires_on",
-                                 F.timestamp_seconds(F.col("expires_on") - F.lit(ttl_seconds))
-                                 .alias("listed_at"))
-            day_rows = bl.drop_blocked_at(day_rows, log, "arrived_at")
-        flagged = abuse.suspicious_ips(day_rows)
-        out = flagged.select(F.lit(day).alias("day"), "user_ip",
-                             F.lit(run_epoch + ttl_seconds).cast("bigint").alias("expires_on"))
-        out.write.mode("append").parquet(flags_path)
+            blocked = (spark.read.parquet(flags_path)
+                       .select("user_ip", F.explode(F.sequence(
+                           F.unix_date("day"), F.unix_date("day") + F.lit(block_days - 1)))
+                           .alias("period")))
+            rows = rows.join(blocked, ["user_ip", "period"], "left_anti")
+        per_ip = (rows.groupBy("user_ip")
+                  .agg(F.sum("views_count").alias("views_count"),
+                       F.min("first_second").alias("first_second"),
+                       F.max("last_second").alias("last_second")))
+        run_epoch = _epoch(day, run_hour)
+        flags = per_ip.where(abuse.rate_reaches(min_rate)).select(
+            F.lit(day).alias("day"), "user_ip",
+            F.lit(run_epoch + ttl_seconds).cast("bigint").alias("expires_on"))
+        flags.write.mode("append").parquet(flags_path)
         written = True
         day += dt.timedelta(days=1)
     return spark.read.parquet(flags_path)
