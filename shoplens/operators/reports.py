@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import utc_day
@@ -11,11 +11,13 @@ from shoplens.functions import utc_day
 def device_share(views: DataFrame) -> DataFrame:
     """Percent of views per device type (exact strings, NULL is a group).
 
-    One scan: the views are counted per device type, and the total is a
-    window sum over those few grouped rows rather than a second scan.
+    The views are counted per device type; the total is a scalar subquery
+    summing those grouped counts (partial sums per task, then one row), so
+    no step moves the groups into a single task, and the subquery's shuffle
+    has the same shape as the report's, which adaptive execution reuses.
     """
     counts = views.groupBy("device_type").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
+    total = counts.agg(F.sum("n")).scalar()
     return counts.select("device_type",
                          (F.col("n") * F.lit(100.0) / total).alias("distribution_percentage"))
 

@@ -34,7 +34,7 @@ def clean_corpus(corpus: DataFrame) -> DataFrame:
     return corpus.dropna(how="any", subset=["email", "label"])
 
 
-def _pipeline(reg_param: float, max_iter: int = 100, tol: float = 1e-9) -> Pipeline:
+def _pipeline(reg_param: float, max_iter: int = 100, tol: float = 1e-6) -> Pipeline:
     tokenizer = RegexTokenizer(inputCol=TEXT_COL, outputCol="spam_tokens",
                                pattern=WORD_TOKEN_PATTERN, gaps=False,
                                toLowercase=True, minTokenLength=1)
