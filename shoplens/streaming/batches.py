@@ -1,13 +1,17 @@
 """Idempotent micro-batch output and live reads for ``foreachBatch`` jobs.
 
 ``foreachBatch`` runs at least once per batch id: after a failure Spark
-replays the same batch. Each batch therefore writes to its own folder named
-by the batch id, and a folder that already has its ``_SUCCESS`` marker is
-left alone, so a replayed batch neither duplicates nor loses rows.
+replays the same batch. Each attempt at batch N writes its own folder,
+``microbatch=N/attempt=<id>``, and batch N counts as written once any attempt
+has its ``_SUCCESS`` marker; a replayed batch that finds one writes nothing.
+Nothing is ever deleted, and readers take complete attempts only, so a
+replayed batch neither duplicates nor loses rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.files import path_exists
@@ -18,24 +22,33 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/microbatch={batch_id}"
 
 
+def _complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(glob)
+    return sorted(str(s.getPath().getParent().toString()) for s in (found or []))
+
+
 def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> bool:
-    """Write ``df`` for ``batch_id`` unless that batch is already complete.
+    """Write ``df`` for ``batch_id`` unless an earlier attempt completed it.
 
     Returns True when this call wrote the batch.
     """
     spark = df.sparkSession
     folder = batch_folder(root, batch_id)
-    if path_exists(spark, f"{folder}/_SUCCESS"):
+    if _complete_attempts(spark, f"{folder}/attempt=*"):
         return False
-    df.write.mode("overwrite").format(fmt).save(folder)
+    df.write.mode("errorifexists").format(fmt).save(f"{folder}/attempt={uuid.uuid4().hex}")
     return True
 
 
 def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Every completed batch under ``root`` as one table."""
-    if not path_exists(spark, root):
+    """Every completed batch under ``root`` as one table (one attempt each)."""
+    folders = _complete_attempts(spark, f"{root.rstrip('/')}/microbatch=*/attempt=*")
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(root).select(*schema.fieldNames())
+    return spark.read.schema(schema).format(fmt).load(folders).select(*schema.fieldNames())
 
 
 def read_live_blocklist(spark: SparkSession, path: str) -> DataFrame:
