@@ -137,3 +137,33 @@ def blocked_ips_seen(events: DataFrame, blocked_ips: DataFrame) -> DataFrame:
     return (events.select("user_ip").join(blocked_ips.select("user_ip"), "user_ip",
                                           "left_semi")
             .distinct())
+
+
+def entry_hits(events: DataFrame, blocklist: DataFrame, time_col: str = "arrived_at"
+               ) -> DataFrame:
+    """Per distinct blocklist entry: events it blocked while in force.
+
+    An entry (user_ip, listed_at, expires_on) blocks an event of the same IP
+    whose time is at or after ``listed_at`` (any time for a NULL) and before
+    ``expires_on``. Overlapping entries each count the event. Events are
+    joined to the (small) entry table and counted per entry, then the counts
+    are attached to every entry, so entries that never matched show 0.
+    """
+    entries = (blocklist.where(F.col("user_ip").isNotNull())
+               .select("user_ip", "listed_at", "expires_on").distinct())
+    keyed = entries.select(F.col("user_ip").alias("_entry_ip"),
+                           F.col("listed_at").alias("_entry_listed"),
+                           F.col("expires_on").alias("_entry_expires"))
+    t = _micros(events[time_col])
+    cond = ((events["user_ip"] == keyed["_entry_ip"])
+            & (keyed["_entry_listed"].isNull() | (keyed["_entry_listed"] <= events[time_col]))
+            & (t < keyed["_entry_expires"] * F.lit(_MICROS)))
+    hits = (events.select("user_ip", time_col).join(keyed, cond, "inner")
+            .groupBy("_entry_ip", "_entry_listed", "_entry_expires")
+            .agg(F.count(F.lit(1)).alias("blocked_views")))
+    on = ((entries["user_ip"] == hits["_entry_ip"])
+          & entries["listed_at"].eqNullSafe(hits["_entry_listed"])
+          & (entries["expires_on"] == hits["_entry_expires"]))
+    return entries.join(hits, on, "left").select(
+        "user_ip", "listed_at", "expires_on",
+        F.coalesce(F.col("blocked_views"), F.lit(0)).cast("bigint").alias("blocked_views"))

@@ -41,3 +41,18 @@ def blocked_traffic_by_day(tagged_views: DataFrame, flag: str = "blocked") -> Da
                     (F.col("blocked_views") * F.lit(100.0) / F.col("views_count"))
                     .alias("blocked_percentage"),
                     "blocked_ips"))
+
+
+def ratings_by_category(reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Per UTC day and catalog category: reviews with stars and their mean.
+
+    Catalog rows with the same item_id are copies, so the catalog is reduced
+    to one row per item before the join; reviews of unknown items and items
+    without a category are left out.
+    """
+    catalog = (items.where(F.col("category").isNotNull())
+               .select("item_id", "category").dropDuplicates(["item_id"]))
+    rated = reviews.where(F.col("timestamp").isNotNull()).join(catalog, "item_id", "inner")
+    return (rated.groupBy(utc_day("timestamp").alias("day"), "category")
+            .agg(F.count(F.col("review_stars")).alias("rated_reviews"),
+                 F.avg(F.col("review_stars").cast("double")).alias("average_rating")))

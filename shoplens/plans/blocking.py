@@ -349,3 +349,25 @@ def run_blocklist_feedback_replay(spark: SparkSession, tables_dir: str,
     return blocklist_feedback_replay(spark, tables.view_events(spark, tables_dir),
                                      first_day, last_day,
                                      new_work_dir(spark, "feedback-replay"))
+
+
+def run_blocklist_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views each blocklist entry dropped while in force (by arrival time).
+
+    Entries with 0 are worth a look: an IP with a stray space or line break,
+    or one that never sent traffic, blocks nothing.
+    """
+    return bl.entry_hits(tables.view_events(spark, tables_dir),
+                         tables.blocklist_log(spark, tables_dir))
+
+
+BLOCKLIST_HIT_RATE_SQL = """
+WITH entries AS (
+  SELECT DISTINCT user_ip, listed_at, expires_on FROM blocklist_log WHERE user_ip IS NOT NULL)
+SELECT e.user_ip, e.listed_at, e.expires_on,
+       (SELECT count(*) FROM view_events v
+        WHERE v.user_ip = e.user_ip
+          AND (e.listed_at IS NULL OR e.listed_at <= v.arrived_at)
+          AND epoch_us(v.arrived_at) < e.expires_on * 1000000) AS blocked_views
+FROM entries e
+"""

@@ -177,3 +177,21 @@ def run_review_moderation_summary(spark: SparkSession, tables_dir: str) -> DataF
                              trained_model(spark, tables_dir))
     return (judged.groupBy(utc_day("timestamp").alias("day"), "drop_reason")
             .agg(F.count(F.lit(1)).alias("reviews")))
+
+
+def run_ratings_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reviews with stars and average rating per catalog category."""
+    return reports.ratings_by_category(tables.review_events(spark, tables_dir),
+                                       tables.catalog_items(spark, tables_dir))
+
+
+RATINGS_BY_CATEGORY_SQL = """
+WITH catalog AS (
+  SELECT DISTINCT item_id, category FROM catalog_items WHERE category IS NOT NULL)
+SELECT DATE '1970-01-01' + CAST(epoch_us(r."timestamp") // 86400000000 AS INTEGER) AS day,
+       c.category, count(r.review_stars) AS rated_reviews,
+       avg(r.review_stars) AS average_rating
+FROM review_events r JOIN catalog c ON r.item_id = c.item_id
+WHERE r."timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""

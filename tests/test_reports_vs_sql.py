@@ -40,6 +40,8 @@ CASES = [
     (ratings.run_load_rating_exports, ratings.LOAD_RATING_EXPORTS_SQL),
     (ratings.run_rating_upsert_changes, ratings.RATING_UPSERT_CHANGES_SQL),
     (ratings.run_publish_ratings, ratings.PUBLISH_RATINGS_SQL),
+    (blocking.run_blocklist_hit_rate, blocking.BLOCKLIST_HIT_RATE_SQL),
+    (reviews.run_ratings_by_category, reviews.RATINGS_BY_CATEGORY_SQL),
 ]
 
 
