@@ -61,3 +61,11 @@ def read_live_blocklist(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], BLOCKLIST_LOG_SCHEMA)
     return spark.read.schema(BLOCKLIST_LOG_SCHEMA).parquet(path)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` (and parents) when absent, so a file stream can start on it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path

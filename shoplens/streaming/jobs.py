@@ -30,7 +30,7 @@ from shoplens.sinks.files import with_hour_folders
 from shoplens.sources.files import ARCHIVE_TIME_FORMAT
 from shoplens.sources.records import decode_records
 from shoplens.sources.schemas import REVIEW_EVENT_COLUMNS, VIEW_EVENT_COLUMNS
-from shoplens.streaming.batches import read_live_blocklist, write_batch_once
+from shoplens.streaming.batches import ensure_folder, read_live_blocklist, write_batch_once
 from shoplens.streaming.windows import closed_window_counts
 
 RANKING_SCHEMA = T.StructType([
@@ -64,6 +64,18 @@ def _start(df_writer, checkpoint: str, available_now: bool,
     return writer.start()
 
 
+def read_handoff(spark: SparkSession, handoff: str, schema: T.StructType) -> DataFrame:
+    """Stream the rows that a first hop writes to ``handoff``.
+
+    The per-batch folders are read as plain nested folders, not as partition
+    columns, so the schema is the declared one whether the consumer starts
+    before or after the first batch lands.
+    """
+    ensure_folder(spark, handoff)
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+            .parquet(handoff).select(*schema.fieldNames()))
+
+
 def start_view_filter(views: DataFrame, blocklist_path: str, handoff: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """First hop for views: drop views whose IP is blocked at their arrival."""
@@ -84,7 +96,7 @@ def start_archive(spark: SparkSession, handoff: str, schema: T.StructType, archi
     holds every row exactly once across restarts. NULL-time rows go to the
     folders of a NULL partition value.
     """
-    rows = spark.readStream.schema(schema).parquet(handoff).select(*schema.fieldNames())
+    rows = read_handoff(spark, handoff, schema)
     writer = (with_hour_folders(rows).writeStream.format("json")
               .option("path", archive).option("timestampFormat", ARCHIVE_TIME_FORMAT)
               .partitionBy("year", "month", "day", "hour").outputMode("append"))
@@ -252,16 +264,15 @@ def start_monitor_trends(spark: SparkSession, views: DataFrame, blocklist_path:
     """
     from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
 
-    handoff = f"{root}/handoff"
+    handoff = ensure_folder(spark, f"{root}/handoff")
     filtering = start_view_filter(views, blocklist_path, handoff, f"{root}/ck-filter")
-    clean = spark.readStream.schema(VIEW_EVENT_SCHEMA).parquet(handoff)
+    clean = read_handoff(spark, handoff, VIEW_EVENT_SCHEMA)
     items_query = _start(
         closed_window_counts(clean, "item_id").writeStream.outputMode("append")
         .foreachBatch(_ranking_writer(f"{root}/top-items", f"{root}/alerts",
                                       ranking.DEFAULT_K, ranking.DEFAULT_ALERT_THRESHOLD)),
         f"{root}/ck-items", False, interval)
-    categories = category_views(spark.readStream.schema(VIEW_EVENT_SCHEMA).parquet(handoff),
-                                items)
+    categories = category_views(read_handoff(spark, handoff, VIEW_EVENT_SCHEMA), items)
     categories_query = _start(
         closed_window_counts(categories, "category").writeStream.outputMode("append")
         .foreachBatch(_ranking_writer(f"{root}/top-categories", None, ranking.DEFAULT_K,

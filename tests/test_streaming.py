@@ -90,3 +90,37 @@ def test_alerts_once_per_window(spark, scratch):
     assert [(a.top_10_views_count, a.message) for a in alerts] == [
         (1001, '{"default":"Too many views for top 10 items: 1001"}')]
     assert alerts[0].window_start == dt.datetime(2026, 3, 1, 0, 0)
+
+
+def test_pipelines_run_continuously(spark, scratch):
+    from pyspark.sql import functions as F
+
+    source, blocklist = f"{scratch}/source", f"{scratch}/blocklist"
+    write_file(spark, source, "part-00000", [view("1", "a", 5, 6), view("2", "b", 7, 8),
+                                             view("2", "c", 9, 10)])
+    write_file(spark, source, "part-00001", [view("1", None, 0, 10 ** 9)])
+    spark.createDataFrame([("b", int(at(10_000).timestamp()), None)],
+                          "user_ip string, expires_on bigint, listed_at timestamp") \
+        .write.parquet(blocklist)
+    items = spark.createDataFrame([("1", "t", "d", "7"), ("2", "t", "d", "8")],
+                                  "item_id string, title string, description string, "
+                                  "category string")
+    ingest = jobs.start_ingest_views(spark, stream_of(spark, source), blocklist,
+                                     f"{scratch}/ingest")
+    trends = jobs.start_monitor_trends(spark, stream_of(spark, source), blocklist, items,
+                                       f"{scratch}/trends", interval="1 second")
+    try:
+        for query in ingest + trends:
+            query.processAllAvailable()
+        for query in trends[1:]:
+            query.processAllAvailable()
+    finally:
+        for query in ingest + trends:
+            query.stop()
+    archived = jobs.read_archive_rows(spark, f"{scratch}/ingest/archive", VIEW_EVENT_SCHEMA)
+    assert sorted(r.item_id for r in archived.collect()) == ["1", "1", "2"]
+    top = jobs.read_rankings(spark, f"{scratch}/trends/top-items", "item_id")
+    assert sorted((r.item_id, r.views_count) for r in top.collect()) == [("1", 1), ("2", 1)]
+    cats = jobs.read_rankings(spark, f"{scratch}/trends/top-categories", "category")
+    assert sorted((r.category, r.views_count) for r in cats.where(F.col("rank") > 0)
+                  .collect()) == [("7", 1), ("8", 1)]
