@@ -100,19 +100,39 @@ def spam_vocabulary(corpus: DataFrame) -> DataFrame:
     return docs.join(totals, "term").select("term", "doc_count", "term_count")
 
 
+def per_row_term_counts(tokens: Column) -> Column:
+    """Array of (term, n) structs: each distinct token of the row and its count.
+
+    The tokens are sorted and each run of equal tokens becomes one entry, so
+    the work stays inside the row (n log n in its tokens) and nothing is
+    shuffled.
+    """
+    ordered = F.array_sort(tokens)
+    size = F.size(ordered)
+    starts = F.filter(
+        F.sequence(F.lit(1), F.greatest(size, F.lit(1))),
+        lambda i: (size > 0) & ((i == 1) | (F.try_element_at(ordered, i)
+                                            != F.try_element_at(ordered, i - 1))))
+    terms = F.transform(starts, lambda s: F.element_at(ordered, s))
+    counts = F.transform(
+        starts, lambda s, j: F.coalesce(F.try_element_at(starts, j + 2), size + 1) - s)
+    return F.arrays_zip(terms.alias("term"), counts.alias("n"))
+
+
 def term_counts(texts: DataFrame, vocabulary: DataFrame, text_col: str = "full_text") -> DataFrame:
     """Per input row and vocabulary term in it: the term's count in that row.
 
-    Rows keep their identity through a generated row id, so repeated input
-    rows give repeated output rows. Terms outside the vocabulary are ignored.
+    Counting happens inside each row, so repeated input rows give repeated
+    output rows and no row or text is shuffled; the vocabulary is joined as a
+    small table. Terms outside the vocabulary are ignored.
     """
-    rows = (texts.where(F.col(text_col).isNotNull())
-            .select(F.monotonically_increasing_id().alias("_row"), text_col))
-    terms = rows.select("_row", text_col, F.explode(word_tokens(text_col)).alias("term"))
-    known = terms.join(vocabulary.select("term"), "term", "left_semi")
-    return (known.groupBy("_row", text_col, "term")
-            .agg(F.count(F.lit(1)).alias("term_count"))
-            .select(text_col, "term", "term_count"))
+    rows = texts.where(F.col(text_col).isNotNull())
+    pairs = rows.select(text_col, F.explode(per_row_term_counts(word_tokens(text_col)))
+                        .alias("tc"))
+    flat = pairs.select(text_col, F.col("tc.term").alias("term"),
+                        F.col("tc.n").cast("bigint").alias("term_count"))
+    return flat.join(vocabulary.select("term"), "term", "left_semi").select(
+        text_col, "term", "term_count")
 
 
 def classification_metrics(predictions: DataFrame, label: str = "label",
@@ -127,9 +147,9 @@ def classification_metrics(predictions: DataFrame, label: str = "label",
     n = F.count(F.lit(1))
     return predictions.agg(
         n.alias("held_out_rows"),
-        (correct / n).alias("accuracy"),
-        (tp / (tp + fp)).alias("precision"),
-        (tp / (tp + fn)).alias("recall"))
+        F.try_divide(correct, n).alias("accuracy"),
+        F.try_divide(tp, tp + fp).alias("precision"),
+        F.try_divide(tp, tp + fn).alias("recall"))
 
 
 def evaluate_held_out(corpus: DataFrame, c: float = 1.0) -> DataFrame:
