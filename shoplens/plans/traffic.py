@@ -138,8 +138,9 @@ WHERE rank <= 10 GROUP BY window_start HAVING sum(views_count) > 1000
 
 
 def run_top_catalog_items_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The categories ranking as originally written: it ranks item ids of
-    views that match the catalog, under the column name ``category``."""
+    """Catalog-matched item ranking: the top item ids among views of known
+    items, published under the column name ``category`` for the consumers
+    that read that feed."""
     joined = catalog.with_item_details(tables.view_events(spark, tables_dir),
                                        tables.catalog_items(spark, tables_dir))
     return ranking.top_k_per_window(joined, "item_id", out_key="category")

@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals that SQL on the stored tables."""
+"""Every report with an SQL statement of its result equals that SQL on the stored tables."""
 
 from __future__ import annotations
 

@@ -33,7 +33,7 @@ def flagged(df):
     return sorted(r.user_ip for r in abuse.suspicious_ips(df).collect())
 
 
-def test_rate_rule_from_the_original_job(spark):
+def test_rate_rule_basic_cases(spark):
     rows = ([("1", "a", 0)] * 5 + [("5", "b", 1)] * 4 + [("5", "b", 2)]
             + [("3", "c", 3)] * 4 + [("3", "c", 4)] * 6)
     assert flagged(views(spark, rows)) == ["a", "c"]
