@@ -38,8 +38,8 @@ def view_record_verdicts(records: DataFrame, blocklist: DataFrame,
     With ``now`` the blocklist in force at that moment decides; without it,
     the blocklist as it stood at each record's arrival.
     """
-    decoded = decode_records(records)
-    bad = F.col("malformed") | F.col("user_ip").isNull()
+    decoded = decode_records(records, text_fields=("user_ip",))
+    bad = F.col("malformed") | ~F.col("text_fields_ok")
     if now is None:
         tagged = bl.tag_blocked_at(decoded, blocklist, "arrived_at", flag="_blocked")
     else:
@@ -61,9 +61,9 @@ def run_filter_view_records(spark: SparkSession, tables_dir: str,
 def review_record_verdicts(records: DataFrame, blocklist: DataFrame, model: PipelineModel,
                            now: Column) -> DataFrame:
     """Ok or Dropped for review records: malformed, blocked IP, blank, spam."""
-    decoded = decode_records(records)
+    decoded = decode_records(records, text_fields=("user_ip", "review_title", "review_text"))
     tagged = bl.tag_blocked(decoded, bl.blocked_ips_at(blocklist, now), flag="_blocked")
-    malformed = F.col("malformed") | moderation.review_malformed()
+    malformed = F.col("malformed") | ~F.col("text_fields_ok")
     judged = moderation.with_verdicts(tagged, model, malformed, F.col("_blocked"))
     return judged.select("record_id", "batch_id", "result",
                          F.col("drop_reason").alias("reason"), "data")

@@ -15,7 +15,7 @@ REVIEW_PAYLOAD_FIELDS = ("review_title", "review_text", "review_stars")
 
 
 def decode_records(records: DataFrame, payload_schema: T.StructType = RECORD_PAYLOAD_SCHEMA,
-                   data_col: str = "data") -> DataFrame:
+                   data_col: str = "data", text_fields: tuple[str, ...] = ()) -> DataFrame:
     """Add ``malformed`` and one typed column per payload field.
 
     ``malformed`` is true when ``data`` is not base64 or does not hold one
@@ -24,12 +24,17 @@ def decode_records(records: DataFrame, payload_schema: T.StructType = RECORD_PAY
     field, a JSON null or a value of the wrong JSON type gives NULL for that
     column only. All of it is built-in expressions evaluated per row, so bad
     records never fail a batch.
+
+    With ``text_fields``, a boolean ``text_fields_ok`` is added: every listed
+    field is present and holds a JSON string (not a number, object or null).
     """
     text = F.try_to_binary(F.col(data_col), F.lit("base64")).cast("string")
-    decoded = records.withColumn("_payload_text", text)
-    as_object = F.from_json(F.col("_payload_text"), T.MapType(T.StringType(), T.StringType()))
+    decoded = (records.withColumn("_payload_text", text)
+               .withColumn("_payload_json", F.try_parse_json(F.col("_payload_text"))))
+    one_object = F.coalesce(
+        F.schema_of_variant(F.col("_payload_json")).startswith("OBJECT"), F.lit(False))
     typed = F.from_json(F.col("_payload_text"), payload_schema)
-    decoded = (decoded.withColumn("malformed", F.col("_payload_text").isNull() | as_object.isNull())
+    decoded = (decoded.withColumn("malformed", ~one_object)
                .withColumn("_payload", typed))
     fields = []
     for field in payload_schema.fields:
@@ -37,7 +42,15 @@ def decode_records(records: DataFrame, payload_schema: T.StructType = RECORD_PAY
         if field.name == "timestamp":
             value = F.try_to_timestamp(value, F.lit(PAYLOAD_TIME_FORMAT))
         fields.append(F.when(~F.col("malformed"), value).alias(field.name))
-    return decoded.select(*[c for c in records.columns], "malformed", *fields)
+    extra = []
+    if text_fields:
+        ok = F.lit(True)
+        for name in text_fields:
+            kind = F.schema_of_variant(
+                F.try_variant_get(F.col("_payload_json"), f"$.{name}", "variant"))
+            ok = ok & F.coalesce(kind == F.lit("STRING"), F.lit(False))
+        extra.append(ok.alias("text_fields_ok"))
+    return decoded.select(*[c for c in records.columns], "malformed", *fields, *extra)
 
 
 def decode_delivery_records(records: DataFrame) -> DataFrame:

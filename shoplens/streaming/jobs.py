@@ -146,9 +146,9 @@ def start_record_verdicts(records: DataFrame, blocklist_path: str, verdicts: str
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         blocklist = read_live_blocklist(spark, blocklist_path)
-        decoded = decode_records(batch)
+        decoded = decode_records(batch, text_fields=("user_ip",))
         tagged = bl.tag_blocked_at(decoded, blocklist, "arrived_at", flag="_blocked")
-        reason = (F.when(F.col("malformed") | F.col("user_ip").isNull(),
+        reason = (F.when(F.col("malformed") | ~F.col("text_fields_ok"),
                          F.lit(moderation.MALFORMED))
                   .when(F.col("_blocked"), F.lit(moderation.BLOCKED_IP)))
         judged = tagged.withColumn("reason", reason).withColumn(

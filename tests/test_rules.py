@@ -205,3 +205,22 @@ def test_decode_records(spark):
     assert out["r2"].malformed and out["r3"].malformed
     assert not out["r4"].malformed and out["r4"].user_ip is None
     assert out["r5"].review_title is None and out["r5"].item_id == "1"
+
+
+def test_record_verdict_needs_a_text_user_ip(spark):
+    from shoplens.plans.records import view_record_verdicts
+
+    # made-up delivery payloads for the test
+    rows = [("a", 1, _b64('{"user_ip": "1.2.3.4"}\n')), ("b", 1, _b64('{"user_ip": 5}\n')),
+            ("c", 1, _b64('{"user_ip": null}\n')), ("d", 1, _b64('{"ip": "1.2.3.4"}\n')),
+            ("e", 1, _b64('[{"user_ip": "1.2.3.4"}]\n')),
+            ("f", 1, _b64('{"user_ip": "9.9.9.9"}\n'))]
+    df = spark.createDataFrame(rows, "record_id string, batch_id bigint, data string") \
+        .withColumn("arrived_at", F.timestamp_seconds(F.lit(1_000)))
+    blocklist = spark.createDataFrame([("9.9.9.9", 10_000, None)],
+                                      "user_ip string, expires_on bigint, listed_at timestamp")
+    got = {r.record_id: (r.result, r.reason)
+           for r in view_record_verdicts(df, blocklist).collect()}
+    assert got == {"a": ("Ok", None), "b": ("Dropped", "malformed"),
+                   "c": ("Dropped", "malformed"), "d": ("Dropped", "malformed"),
+                   "e": ("Dropped", "malformed"), "f": ("Dropped", "blocked_ip")}
