@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import utc_day
@@ -56,3 +56,18 @@ def ratings_by_category(reviews: DataFrame, items: DataFrame) -> DataFrame:
     return (rated.groupBy(utc_day("timestamp").alias("day"), "category")
             .agg(F.count(F.col("review_stars")).alias("rated_reviews"),
                  F.avg(F.col("review_stars").cast("double")).alias("average_rating")))
+
+
+def device_share_by_day(views: DataFrame) -> DataFrame:
+    """Per UTC day: percent of the day's views per device type.
+
+    One aggregation on (day, device type); the day totals come from a window
+    over those grouped rows, partitioned by day, so no step gathers all days
+    in one task.
+    """
+    counts = (views.where(F.col("timestamp").isNotNull())
+              .groupBy(utc_day("timestamp").alias("day"), "device_type")
+              .agg(F.count(F.lit(1)).alias("n")))
+    day_total = F.sum("n").over(Window.partitionBy("day"))
+    return counts.select("day", "device_type",
+                         (F.col("n") * F.lit(100.0) / day_total).alias("distribution_percentage"))

@@ -371,3 +371,21 @@ SELECT e.user_ip, e.listed_at, e.expires_on,
           AND epoch_us(v.arrived_at) < e.expires_on * 1000000) AS blocked_views
 FROM entries e
 """
+
+
+def run_device_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily device mix of the views that passed the blocklist at arrival."""
+    views = tables.view_events(spark, tables_dir)
+    kept = bl.drop_blocked_at(views, tables.blocklist_log(spark, tables_dir), "arrived_at")
+    return reports.device_share_by_day(kept)
+
+
+DEVICE_SHARE_BY_DAY_SQL = f"""
+WITH kept AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER) AS day,
+         device_type
+  FROM view_events v WHERE "timestamp" IS NOT NULL AND NOT {_BLOCKED_AT_ARRIVAL_SQL})
+SELECT day, device_type,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY day) AS distribution_percentage
+FROM kept GROUP BY day, device_type
+"""

@@ -122,11 +122,13 @@ def copy_to_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
     """Create ``table`` when absent and insert every row (or overwrite).
 
     The table has no key, so appending the same rows twice doubles them.
-    Rows are sent in batches by the executors holding them.
+    Rows are sent in batches by the executors holding them; at most
+    ``numPartitions`` (default 8) connections write at once, so a wide
+    cluster does not flood the database.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unknown copy mode: {mode!r}")
-    props = {"batchsize": "1000", **(properties or {})}
+    props = {"batchsize": "1000", "numPartitions": "8", **(properties or {})}
     df.write.mode(mode).jdbc(url, table, properties=props)
 
 

@@ -42,6 +42,7 @@ CASES = [
     (ratings.run_publish_ratings, ratings.PUBLISH_RATINGS_SQL),
     (blocking.run_blocklist_hit_rate, blocking.BLOCKLIST_HIT_RATE_SQL),
     (reviews.run_ratings_by_category, reviews.RATINGS_BY_CATEGORY_SQL),
+    (blocking.run_device_share_by_day, blocking.DEVICE_SHARE_BY_DAY_SQL),
 ]
 
 
