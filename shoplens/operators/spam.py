@@ -105,14 +105,15 @@ def term_counts(texts: DataFrame, vocabulary: DataFrame, text_col: str = "full_t
 
     Rows keep their identity through a generated row id, so repeated input
     rows give repeated output rows. Terms outside the vocabulary are ignored.
+    Counting is keyed by (row id, term) only; the text is joined back by row
+    id, so a long text crosses the shuffle once, not once per distinct term.
     """
     rows = (texts.where(F.col(text_col).isNotNull())
             .select(F.monotonically_increasing_id().alias("_row"), text_col))
-    terms = rows.select("_row", text_col, F.explode(word_tokens(text_col)).alias("term"))
+    terms = rows.select("_row", F.explode(word_tokens(text_col)).alias("term"))
     known = terms.join(vocabulary.select("term"), "term", "left_semi")
-    return (known.groupBy("_row", text_col, "term")
-            .agg(F.count(F.lit(1)).alias("term_count"))
-            .select(text_col, "term", "term_count"))
+    counts = known.groupBy("_row", "term").agg(F.count(F.lit(1)).alias("term_count"))
+    return counts.join(rows, "_row").select(text_col, "term", "term_count")
 
 
 def classification_metrics(predictions: DataFrame, label: str = "label",

@@ -55,13 +55,15 @@ def test_vocabulary_matches_brute_force(spark, sf001):
     assert got == {t: (docs[t], totals[t]) for t in totals}
 
 
-def test_term_counts_match_brute_force(spark, sf001):
-    vocab = {r.term for r in reviews.run_spam_vocabulary(spark, sf001).collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_term_counts_match_brute_force(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    vocab = {r.term for r in reviews.run_spam_vocabulary(spark, tables_dir).collect()}
     got = Counter((r.full_text, r.term, r.term_count)
-                  for r in reviews.run_review_term_counts(spark, sf001).collect())
+                  for r in reviews.run_review_term_counts(spark, tables_dir).collect())
     expected = Counter()
     texts = duckdb.sql(f"SELECT review_title || ' ' || review_text FROM "
-                       f"'{sf001}/review_events.parquet'").fetchall()
+                       f"'{tables_dir}/review_events.parquet'").fetchall()
     for (text,) in texts:
         if text is None:
             continue
