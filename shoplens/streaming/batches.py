@@ -33,11 +33,11 @@ def _complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
 def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> bool:
     """Write ``df`` for ``batch_id`` unless an earlier attempt completed it.
 
-    Returns True when this call wrote the batch.
+    An empty batch writes nothing. Returns True when this call wrote the batch.
     """
     spark = df.sparkSession
     folder = batch_folder(root, batch_id)
-    if _complete_attempts(spark, f"{folder}/attempt=*"):
+    if _complete_attempts(spark, f"{folder}/attempt=*") or df.isEmpty():
         return False
     df.write.mode("errorifexists").format(fmt).save(f"{folder}/attempt={uuid.uuid4().hex}")
     return True
