@@ -9,13 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here is written for: UTC wall clock, adaptive execution
-# (runtime broadcast choice, skew-join splitting, partition coalescing), Arrow
-# for the few pandas steps, and no web UI.
+# (runtime broadcast choice, skew-join splitting, partition coalescing toward
+# 128 MB shuffle partitions), 256 MB scan splits, Arrow for the few pandas
+# steps, and no web UI. On a large cluster also set
+# spark.sql.shuffle.partitions to about the largest shuffle's bytes / 128 MB
+# (thousands at 100 TB); adaptive execution merges partitions that come out
+# smaller.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
