@@ -28,7 +28,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Text whose words are encoded together in a task.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 
 
 def read_ranks(path: str) -> bytes:

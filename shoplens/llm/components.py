@@ -1,0 +1,32 @@
+"""Connected components of links, by joins and aggregations alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoplens.llm.storage import stored
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Smallest reachable id for every id in ``links`` (columns a, b): id, group.
+
+    In each turn an id takes the smallest group among its neighbours, and then
+    the group of that group, so that long chains shorten quickly. Each turn is
+    written to the shared folder. It ends when no group changes.
+    """
+    both = stored(links.select("a", "b").union(links.select("b", "a"))
+                  .where("a != b").distinct(), "links")
+    groups = stored(both.groupBy(F.col("a").alias("id"))
+                    .agg(F.least("id", F.min("b")).alias("group")), "groups")
+    while True:
+        seen = (both.join(groups, both["b"] == groups["id"]).groupBy("a")
+                .agg(F.min("group").alias("near")))
+        nearer = groups.join(seen, groups["id"] == seen["a"]).select(
+            "id", F.col("group").alias("old"), F.least("group", "near").alias("group"))
+        of_group = groups.select(F.col("id").alias("group"), F.col("group").alias("next"))
+        turn = stored(nearer.join(of_group, "group").select(
+            "id", "old", F.least("group", "next").alias("group")), "groups")
+        groups = turn.select("id", "group")
+        if turn.where("group != old").isEmpty():
+            return groups
