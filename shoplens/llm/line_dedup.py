@@ -49,32 +49,36 @@ def _with_near_key(lines: DataFrame) -> DataFrame:
     return keys.join(shared, "key").select("hash").distinct()
 
 
+def _text_hash(line: Column, shift: int) -> Column:
+    """Exclusive or over the hashes of a line's characters with their positions."""
+    hashes = F.transform(F.split(line, ""), lambda character, at: F.xxhash64(character, at - shift))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
+
+
 def _deletions(lines: DataFrame) -> DataFrame:
     """For each line the hash of its whole text (at -1) and of its text without character ``at``.
 
     A text's hash is the exclusive or over hashes of (character, position). The
     hash without one character then follows from a running sum over the line,
-    so a line costs no more than its length.
+    so a line costs no more than its length. ``whole`` and ``shifted`` are the
+    line's own hashes, by position and by position less one; they come stored,
+    since Spark would otherwise work them out again for each character.
     """
-    shifted = F.aggregate(F.transform(F.split("line", ""), lambda c, i: F.xxhash64(c, i - 1)),
-                          F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
-    characters = lines.select("hash", "first", shifted.alias("all_shifted"),
+    characters = lines.select("hash", "first", "shifted",
                               F.posexplode(F.split("line", "")).alias("at", "character")).select(
-        "hash", "first", "all_shifted", "at", F.xxhash64("character", "at").alias("here"),
+        "hash", "first", "shifted", "at", F.xxhash64("character", "at").alias("here"),
         F.xxhash64("character", F.col("at") - 1).alias("before"))
     so_far = Window.partitionBy("hash").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     running = characters.withColumn(
         "both", F.bit_xor(F.col("here").bitwiseXOR(F.col("before"))).over(so_far))
     lacking = running.select(
         "hash", "first", "at",
-        F.col("both").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("all_shifted")).alias("variant"))
-    whole = F.aggregate(F.transform(F.split("line", ""), lambda c, i: F.xxhash64(c, i)),
-                        F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
-    return lacking.union(lines.select("hash", "first", F.lit(-1).alias("at"), whole.alias("variant")))
+        F.col("both").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("shifted")).alias("variant"))
+    return lacking.union(lines.select("hash", "first", F.lit(-1).alias("at"), "whole"))
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
-    """Hashes of distinct lines (hash, first, line) that are one edit away from an earlier one."""
+    """Hashes of distinct lines that are one edit away from an earlier one."""
     mine = F.struct("first", "hash")
     same_place = Window.partitionBy("variant", "at")
     same_variant = Window.partitionBy("variant")
@@ -125,7 +129,9 @@ def without_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: s
     suspect_lines = stored(
         named.join(origins, F.col("id").eqNullSafe(F.col("origin")))
         .select("hash", "first", F.get(F.split("text", "\n"), F.col("at")).alias("line"))
-        .where(F.xxhash64("line") == F.col("hash")).dropDuplicates(["hash"]), "suspect-lines")
+        .where(F.xxhash64("line") == F.col("hash")).dropDuplicates(["hash"])
+        .withColumns({"whole": _text_hash(F.col("line"), 0), "shifted": _text_hash(F.col("line"), 1)}),
+        "suspect-lines")
     near = stored(_near_copies(suspect_lines), "near-lines").withColumn("near", F.lit(True))
 
     decided = distinct.select("hash", "first").join(near, "hash", "left")
