@@ -284,14 +284,17 @@ def with_decoded_text(df: DataFrame, ranks: bytes, ids: str = "token_ids",
     return df.mapInArrow(decode, schema)
 
 
-def run_encode_documents(spark: SparkSession, tables_dir: str,
-                         tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document: token count and digests of ids and decoded bytes."""
+def encoded_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of each document, their count, and digests of the ids and of the text they give back."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = with_token_ids(documents, ranks).drop("text")
+    encoded = with_token_ids(documents.select("doc_id", "text"), ranks).drop("text")
     return with_decoded_text(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "token_ids")
+
+
+def run_encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode every document: token count and digests of ids and decoded bytes."""
+    return encoded_documents(read_table(spark, tables_dir, "documents")).drop("token_ids")

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import linked_groups
@@ -26,9 +26,13 @@ from shoplens.llm.words import Words, hashed_words, mix, text_blocks, word_runs
 from shoplens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
+# Jaccard similarity from which texts are near duplicates: 4 / 5.
+SIMILAR = (4, 5)
 BANDS = 20
 BAND_ROWS = 5
+# Of 100 coordinates, texts at that similarity differ in 19 on average and hardly ever in more
+# than this.
+MOST_DIFFERING = 35
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Chances that a strip cell of area 1 receives at most 0, 1, 2, ... darts.
 _AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
@@ -116,12 +120,20 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """Four bits of every coordinate, 16 coordinates to a number."""
+    padded = np.zeros((len(signatures), -(-signatures.shape[1] // 16) * 16), np.uint64)
+    padded[:, : signatures.shape[1]] = (signatures >> np.uint64(8)) & np.uint64(15)
+    shifts = np.arange(16, dtype=np.uint64) * np.uint64(4)
+    return np.bitwise_or.reduce(padded.reshape(len(signatures), -1, 16) << shifts, axis=2)
+
+
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
 def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
-    """For each row its id, ``content`` (a hash of its set of word runs) and ``bands``.
+    """For each row its id, ``content`` (a hash of its set of word runs), ``bands`` and ``sketch``.
 
     Texts without words are left out.
     """
@@ -132,18 +144,20 @@ def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
             for block in text_blocks(batch.column(1)):
                 hashes, _, rows = shingles(hashed_words(block))
                 count = block.last - block.first
-                keys = band_keys(dart_signatures(hashes, np.ones(len(hashes)), rows, count,
-                                                 BANDS * BAND_ROWS))
+                signatures = dart_signatures(hashes, np.ones(len(hashes)), rows, count,
+                                             BANDS * BAND_ROWS)
                 content = np.zeros(count, np.uint64)
                 np.add.at(content, rows, mix(hashes ^ _GOLDEN))
                 full = np.flatnonzero(np.bincount(rows, minlength=count))
+                lists = [_lists(x.ravel(), np.arange(len(full) + 1) * x.shape[1])
+                         for x in (band_keys(signatures[full]), sketches(signatures[full]))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, count).take(pa.array(full)),
-                     pa.array(content[full].view(np.int64)),
-                     _lists(keys[full].ravel(), np.arange(len(full) + 1) * BANDS)],
-                    names=["id", "content", "bands"])
+                     pa.array(content[full].view(np.int64)), *lists],
+                    names=["id", "content", "bands", "sketch"])
 
-    return df.select("id", text).mapInArrow(sign, f"id {kind}, content long, bands array<long>")
+    return df.select("id", text).mapInArrow(
+        sign, f"id {kind}, content long, bands array<long>, sketch array<long>")
 
 
 def with_shingles(df: DataFrame, text: str = "text") -> DataFrame:
@@ -162,26 +176,45 @@ def with_shingles(df: DataFrame, text: str = "text") -> DataFrame:
     return df.select("id", text).mapInArrow(cut, f"id {kind}, shingles array<long>")
 
 
+def _similar(left: str, right: str) -> Column:
+    """Whether two arrays of distinct values have a Jaccard similarity of 4 / 5 or more."""
+    one, two = F.size(left), F.size(right)
+    part, whole = SIMILAR
+    return (F.least(one, two) * whole >= F.greatest(one, two) * part) & (
+        F.size(F.array_intersect(left, right)) * (part + whole) >= (one + two) * part)
+
+
+def _differing(left: str, right: str) -> Column:
+    """In how many coordinates two sketches differ."""
+    total = F.lit(0)
+    for k in range(-(-BANDS * BAND_ROWS // 16)):
+        bits = F.get(left, F.lit(k)).bitwiseXOR(F.get(right, F.lit(k)))
+        for shift in (1, 2):  # the lowest bit of each four gathers the others
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sets of word runs have a Jaccard similarity of 0.8 or more."""
+    """Pairs (a, b) whose sets of word runs are similar."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    both = pairs.join(left, "a").join(right, "b")
+    return pairs.join(left, "a").join(right, "b").where(_similar("left", "right")).select("a", "b")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for one, two in zip(batch.column(2), batch.column(3)):
-                one, two = one.values.to_numpy(), two.values.to_numpy()
-                shared = len(one) + len(two) - len(np.union1d(one, two))
-                similar.append(shared >= SIMILARITY * (len(one) + len(two) - shared))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(
-                pa.array(similar, pa.bool_()))
 
-    smaller = F.least(F.size("left"), F.size("right")) >= SIMILARITY * F.greatest(
-        F.size("left"), F.size("right"))
-    return both.where(smaller).select("a", "b", "left", "right").mapInArrow(
-        compare, pairs.select("a", "b").schema)
+def similar_across(members: DataFrame) -> DataFrame:
+    """Similar pairs of different groups within a band.
+
+    ``members`` has band, id, group, sketch and shingles. The join itself
+    compares, first the sketches and then the sets, and puts out links alone.
+    """
+    left = members.select("band", *(F.col(c).alias(f"a_{c}") for c in members.columns if c != "band"))
+    right = members.select("band", *(F.col(c).alias(f"b_{c}") for c in members.columns if c != "band"))
+    return left.join(right, (left["band"] == right["band"]) & (F.col("a_id") < F.col("b_id"))
+                     & (F.col("a_group") != F.col("b_group"))
+                     & (_differing("a_sketch", "b_sketch") <= MOST_DIFFERING)
+                     & _similar("a_shingles", "b_shingles")).select(
+        F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
 
 
 def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
@@ -198,13 +231,13 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
     Documents with equal sets of word runs are joined first. In each group of
     documents that share a band, all are compared with the one that shares the
     most bands with others, which links a document to all its copies without
-    comparing copies among themselves. Then the rest, pairs in a group that no
-    links connect yet, are compared as well.
+    comparing copies among themselves. Then pairs that no links connect yet are
+    compared as well.
     """
     named = documents.select(F.col(doc_id).alias("id"), text).where(F.col("id").isNotNull())
     signed = stored(with_signatures(named, text), "signatures")
-    alike = signed.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("n"),
-                                          F.first("bands").alias("bands"))
+    alike = signed.groupBy("content").agg(F.min("id").alias("first"),
+                                          F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     alike = stored(alike, "distinct-documents")
     members = alike.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -216,22 +249,16 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
              .select(F.col("id").alias("a"), "b").distinct())
     copied = stored(named.join(members.select("id").distinct(), "id", "left_semi"), "candidate-texts")
     sets = stored(with_shingles(copied, text), "candidate-shingles")
-    compared = stored(pairs, "pairs")
-    links = stored(similar_pairs(compared, sets), "similar-pairs")
+    links = stored(similar_pairs(pairs, sets), "similar-pairs")
     groups = linked_groups(links)
 
     grouped = members.select("band", "id").join(groups, "id", "left").select(
         "band", "id", F.coalesce("group", "id").alias("group"))
     mixed = (grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low != high").select("band"))
-    rest = stored(grouped.join(mixed, "band"), "mixed-bands")
-    other = rest.select("band", F.col("id").alias("b"), F.col("group").alias("other"))
-    left_over = (rest.withColumnRenamed("id", "a").join(other, "band")
-                 .where("a < b and group != other").select("a", "b").distinct()
-                 .join(compared, ["a", "b"], "left_anti")
-                 .join(compared.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"],
-                       "left_anti"))
-    more = stored(similar_pairs(left_over, sets), "similar-pairs")
+    apart = (grouped.join(mixed, "band").join(sets, "id")
+             .join(alike.select(F.col("first").alias("id"), "sketch"), "id"))
+    more = stored(similar_across(stored(apart, "mixed-bands")), "similar-pairs")
     if not more.isEmpty():
         groups = linked_groups(links.union(more))
     classes = signed.select("id", "content").distinct().join(
