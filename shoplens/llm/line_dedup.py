@@ -64,7 +64,8 @@ def _deletions(lines: DataFrame) -> DataFrame:
     line's own hashes, by position and by position less one; they come stored,
     since Spark would otherwise work them out again for each character.
     """
-    characters = lines.select("hash", "first", "shifted",
+    # Lines are dealt out by hash before they are cut, so that characters don't move.
+    characters = lines.repartition("hash").select("hash", "first", "shifted",
                               F.posexplode(F.split("line", "")).alias("at", "character")).select(
         "hash", "first", "shifted", "at", F.xxhash64("character", "at").alias("here"),
         F.xxhash64("character", F.col("at") - 1).alias("before"))
@@ -82,14 +83,15 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     mine = F.struct("first", "hash")
     same_place = Window.partitionBy("variant", "at")
     same_variant = Window.partitionBy("variant")
+    # The wider window comes first, so that both need one shuffle.
     met = _deletions(lines).select(
         "hash", "first", "variant", "at",
-        # One character replaced: both lack the character at the same position.
-        F.min(mine).over(same_place).alias("replaced")).select(
-        "hash", "first", "at", "replaced",
         # One character more or less: the whole of one line equals the other without it.
         F.min(F.when(F.col("at") < 0, mine)).over(same_variant).alias("whole"),
-        F.min(F.when(F.col("at") >= 0, mine)).over(same_variant).alias("lacking"))
+        F.min(F.when(F.col("at") >= 0, mine)).over(same_variant).alias("lacking")).select(
+        "hash", "first", "at", "whole", "lacking",
+        # One character replaced: both lack the character at the same position.
+        F.min(mine).over(same_place).alias("replaced"))
     earlier = F.explode(F.array("replaced", F.when(F.col("at") < 0, F.col("lacking"))
                                 .otherwise(F.col("whole"))))
     pairs = (met.select("hash", "first", earlier.alias("earlier"))
