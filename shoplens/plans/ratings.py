@@ -39,7 +39,8 @@ SELECT item_id, average_rating, export_id FROM replayed WHERE newest = 1
 def read_exported_csv(spark: SparkSession, prefix: str) -> DataFrame:
     """Exported rating files read back as text fields (empty stays '')."""
     return (spark.read.schema(RATINGS_CSV_SCHEMA).option("header", "true")
-            .option("nullValue", "\u0000").option("emptyValue", "").csv(prefix))
+            .option("nullValue", "\u0000").option("emptyValue", "")
+            .option("multiLine", "true").option("escape", '"').csv(prefix))
 
 
 def run_export_ratings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

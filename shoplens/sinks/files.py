@@ -53,9 +53,12 @@ def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def export_csv(df: DataFrame, prefix: str) -> None:
     """Append the result as new CSV files with a header under ``prefix``.
 
-    Earlier files are never rewritten; NULL is written as an empty field.
+    Earlier files are never rewritten; NULL is written as an empty field. Outer
+    spaces, quotes and line breaks in values are kept.
     """
-    df.write.mode("append").option("header", "true").option("emptyValue", '""').csv(prefix)
+    (df.write.mode("append").option("header", "true").option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(prefix))
 
 
 def save_blocklist(flagged: DataFrame, target: str, mode: str) -> None:

@@ -59,11 +59,11 @@ def register_log_table(spark: SparkSession, name: str, root: str,
 def read_items(spark: SparkSession, path: str) -> DataFrame:
     """The four-column item catalog from CSV with a header line.
 
-    Lines may end in LF or CRLF; the line reader strips either. Empty fields
-    read as NULL.
+    Lines may end in LF or CRLF, and quoted fields may hold line breaks. Empty
+    fields read as NULL.
     """
     return (spark.read.schema(CATALOG_SCHEMA).option("header", "true")
-            .option("quote", '"').option("escape", '"').csv(path))
+            .option("multiLine", "true").option("quote", '"').option("escape", '"').csv(path))
 
 
 def read_labeled_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -87,13 +87,12 @@ def read_event_stream(spark: SparkSession, path: str, schema, fmt: str = "json",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Views or reviews arriving as files under ``path``, as an unbounded table.
 
-    The schema is fixed; ``max_files_per_trigger`` bounds a micro-batch.
+    The schema is fixed; ``max_files_per_trigger`` bounds a micro-batch. Times in
+    JSON may be whole seconds or carry fractions.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "json":
-        reader = reader.option("timestampFormat", ARCHIVE_TIME_FORMAT)
     return reader.format(fmt).load(path)
 
 
@@ -106,5 +105,5 @@ def watch_results(spark: SparkSession, prefix: str, schema) -> DataFrame:
     """
     return (spark.readStream.schema(schema).option("header", "true")
             .option("pathGlobFilter", "*.csv").option("nullValue", "\u0000")
-            .option("emptyValue", "").csv(prefix)
+            .option("emptyValue", "").option("multiLine", "true").option("escape", '"').csv(prefix)
             .select(*schema.fieldNames(), "_metadata"))

@@ -15,7 +15,7 @@ from shoplens.sources.records import decode_delivery_records
 from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
 
 UTC = dt.timezone.utc
-BASE = dt.datetime(2021, 5, 7, 11, 8, 55, tzinfo=UTC)
+BASE = dt.datetime(2026, 3, 14, 6, 29, 55, tzinfo=UTC)
 
 
 def views(spark, rows):
@@ -33,10 +33,16 @@ def flagged(df):
     return sorted(r.user_ip for r in abuse.suspicious_ips(df).collect())
 
 
-def test_rate_rule_basic_cases(spark):
-    rows = ([("1", "a", 0)] * 5 + [("5", "b", 1)] * 4 + [("5", "b", 2)]
-            + [("3", "c", 3)] * 4 + [("3", "c", 4)] * 6)
-    assert flagged(views(spark, rows)) == ["a", "c"]
+def spread_views(ip, count, seconds):
+    """``count`` views of one IP, evenly over a span that both its ends belong to."""
+    return [(str(n % 7), ip, n * (seconds - 1) // max(1, count - 1)) for n in range(count)]
+
+
+@pytest.mark.parametrize("count, seconds, blocked", [
+    (50, 10, True), (49, 10, False), (301, 60, True), (299, 60, False)])
+def test_rate_rule_at_the_limit_of_five_per_second(spark, count, seconds, blocked):
+    rows = spread_views("10.0.0.9", count, seconds) + spread_views("10.0.0.8", 12, 40)
+    assert flagged(views(spark, rows)) == (["10.0.0.9"] if blocked else [])
 
 
 @pytest.mark.parametrize("rows, expected", [
@@ -118,7 +124,7 @@ def test_alert_boundary(spark):
 
 
 def test_late_views(spark):
-    # BASE + 5 s is 11:09:00, so the window ends at BASE + 65 s and a view is
+    # BASE + 5 s is 6:30:00, so the window ends at BASE + 65 s and a view is
     # late from BASE + 185 s on.
     df = views(spark, [("1", "ip", 5, 5), ("1", "ip", 5, 184.5), ("1", "ip", 5, 185),
                        ("1", "ip", 5, 300.7)])
