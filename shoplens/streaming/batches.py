@@ -1,11 +1,11 @@
 """Idempotent micro-batch output and live reads for ``foreachBatch`` jobs.
 
 ``foreachBatch`` runs at least once per batch id: after a failure Spark
-replays the same batch. Each attempt at batch N writes its own folder,
-``microbatch=N/attempt=<id>``, and batch N counts as written once any attempt
-has its ``_SUCCESS`` marker; a replayed batch that finds one writes nothing.
-Nothing is ever deleted, and readers take complete attempts only, so a
-replayed batch neither duplicates nor loses rows.
+replays the same batch. An attempt at batch N writes to a folder whose name
+begins with ``_``, which Spark's file sources skip, and is renamed to
+``microbatch=N`` once complete. A replayed batch that finds that folder writes
+nothing. So readers and streams see each batch once and never a part of it.
+The file system has to rename folders in one step, as HDFS and local disks do.
 """
 
 from __future__ import annotations
@@ -22,30 +22,35 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/microbatch={batch_id}"
 
 
-def _complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    glob = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(glob)
-    return sorted(str(s.getPath().getParent().toString()) for s in (found or []))
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> bool:
     """Write ``df`` for ``batch_id`` unless an earlier attempt completed it.
 
-    An empty batch writes nothing. Returns True when this call wrote the batch.
+    Returns True when this call wrote the batch.
     """
     spark = df.sparkSession
-    folder = batch_folder(root, batch_id)
-    if _complete_attempts(spark, f"{folder}/attempt=*") or df.isEmpty():
+    fs, target = _file_system(spark, batch_folder(root, batch_id))
+    if fs.exists(target):
         return False
-    df.write.mode("errorifexists").format(fmt).save(f"{folder}/attempt={uuid.uuid4().hex}")
+    attempt = f"{root.rstrip('/')}/_attempt-{batch_id}-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(attempt)
+    if not fs.rename(_file_system(spark, attempt)[1], target):
+        raise RuntimeError(f"could not complete {target}")
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Every completed batch under ``root`` as one table (one attempt each)."""
-    folders = _complete_attempts(spark, f"{root.rstrip('/')}/microbatch=*/attempt=*")
+def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", first: int = 0,
+                 before: int | None = None) -> DataFrame:
+    """Completed batches under ``root`` as one table: all, or those from ``first`` to before ``before``."""
+    fs, pattern = _file_system(spark, f"{root.rstrip('/')}/microbatch=*")
+    folders = [str(status.getPath().toString()) for status in (fs.globStatus(pattern) or [])]
+    numbers = {folder: int(folder.rsplit("=", 1)[1]) for folder in folders}
+    folders = [folder for folder, number in sorted(numbers.items(), key=lambda item: item[1])
+               if number >= first and (before is None or number < before)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(folders).select(*schema.fieldNames())

@@ -4,7 +4,7 @@ Layout of a deployment (every folder below the shared checkpoint root):
 
 * A first hop reads the raw stream and, in ``foreachBatch``, re-reads the
   blocklist as it is at that moment, judges each row at its own arrival time,
-  and writes the kept rows of batch N to ``handoff/batch_id=N``. A static
+  and writes the kept rows of batch N to ``handoff/microbatch=N``. A static
   blocklist joined to a running stream would never see entries added later;
   re-reading per batch makes new entries apply without a restart.
 * Downstream queries (archive, rankings) stream from the hand-off folder,
@@ -31,7 +31,7 @@ from shoplens.sources.files import ARCHIVE_TIME_FORMAT
 from shoplens.sources.records import decode_records
 from shoplens.sources.schemas import REVIEW_EVENT_COLUMNS, VIEW_EVENT_COLUMNS
 from shoplens.streaming.batches import ensure_folder, read_live_blocklist, write_batch_once
-from shoplens.streaming.windows import closed_window_counts
+from shoplens.streaming.windows import completed_windows
 
 RANKING_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -164,37 +164,31 @@ def start_record_verdicts(records: DataFrame, blocklist_path: str, verdicts: str
     return _start(records.writeStream.foreachBatch(judge_batch), checkpoint, available_now)
 
 
-def _ranking_writer(rankings: str, alerts: str | None, k: int, threshold: int):
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        counts = closed.groupBy("window_start", "key").agg(
-            F.sum("views_count").alias("views_count"))
+def start_top_k(views: DataFrame, key: str, rankings: str, checkpoint: str,
+                alerts: str | None = None, k: int = ranking.DEFAULT_K,
+                threshold: int = ranking.DEFAULT_ALERT_THRESHOLD,
+                available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Rank each complete window's top ``k`` keys; optionally raise alerts.
+
+    Next to ``rankings``, the folder ``<rankings>-counts`` keeps the counts of
+    each micro-batch, and ``<rankings>-late`` those of views that came after
+    their window was published.
+    """
+    root = rankings.rstrip("/")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = completed_windows(batch, batch_id, key, f"{root}-counts", f"{root}-late")
         ranked = ranking.rank_per_window(counts, "key", k).persist()
         try:
-            write_batch_once(ranked, rankings, batch_id, fmt="json")
+            write_batch_once(ranked, root, batch_id, fmt="json")
             if alerts is not None:
                 fired = ranking.popularity_alerts(ranked, threshold)
-                out = fired.withColumn("message", ranking.alert_message())
-                write_batch_once(out, alerts, batch_id, fmt="json")
+                write_batch_once(fired.withColumn("message", ranking.alert_message()), alerts,
+                                 batch_id, fmt="json")
         finally:
             ranked.unpersist()
 
-    return publish
-
-
-def start_top_k(views: DataFrame, key: str, rankings: str, checkpoint: str,
-                alerts: str | None = None, k: int = ranking.DEFAULT_K,
-                threshold: int = ranking.DEFAULT_ALERT_THRESHOLD,
-                available_now: bool = False) -> StreamingQuery:
-    """Rank each closed window's top ``k`` keys; optionally raise alerts.
-
-    Counting holds one counter per (open window, key) in the state store;
-    ranking runs on the closed windows of each micro-batch only, so the
-    ranking step never sees more than the windows that just closed.
-    """
-    closed = closed_window_counts(views, key)
-    writer = closed.writeStream.outputMode("append").foreachBatch(
-        _ranking_writer(rankings, alerts, k, threshold))
-    return _start(writer, checkpoint, available_now)
+    return _start(views.writeStream.foreachBatch(publish), checkpoint, available_now, interval)
 
 
 def category_views(views: DataFrame, items: DataFrame) -> DataFrame:
@@ -267,15 +261,9 @@ def start_monitor_trends(spark: SparkSession, views: DataFrame, blocklist_path:
     handoff = ensure_folder(spark, f"{root}/handoff")
     filtering = start_view_filter(views, blocklist_path, handoff, f"{root}/ck-filter")
     clean = read_handoff(spark, handoff, VIEW_EVENT_SCHEMA)
-    items_query = _start(
-        closed_window_counts(clean, "item_id").writeStream.outputMode("append")
-        .foreachBatch(_ranking_writer(f"{root}/top-items", f"{root}/alerts",
-                                      ranking.DEFAULT_K, ranking.DEFAULT_ALERT_THRESHOLD)),
-        f"{root}/ck-items", False, interval)
+    items_query = start_top_k(clean, "item_id", f"{root}/top-items", f"{root}/ck-items",
+                              alerts=f"{root}/alerts", interval=interval)
     categories = category_views(read_handoff(spark, handoff, VIEW_EVENT_SCHEMA), items)
-    categories_query = _start(
-        closed_window_counts(categories, "category").writeStream.outputMode("append")
-        .foreachBatch(_ranking_writer(f"{root}/top-categories", None, ranking.DEFAULT_K,
-                                      ranking.DEFAULT_ALERT_THRESHOLD)),
-        f"{root}/ck-categories", False, interval)
+    categories_query = start_top_k(categories, "category", f"{root}/top-categories",
+                                   f"{root}/ck-categories", interval=interval)
     return [filtering, items_query, categories_query]

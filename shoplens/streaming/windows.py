@@ -1,104 +1,67 @@
-"""Per-window counts that are emitted once, when the window closes.
+"""Rankings of windows, published once each, from counts kept per micro-batch.
 
-A view counts in its window [s, s + 60) of event time only if it arrived
-before the window's end plus the allowed lateness (120 s). That rule depends
-on arrival time, so the stream's watermark follows ``arrived_at``, not the
-event time: producers with clock errors stamp views hours ahead, and an
-event-time watermark would close windows early and drop views that should
-count.
-
-Spark's built-in streaming aggregation can only close groups on the
-watermarked column, so the counting is a small custom state function.
-Groups are (block of event time, salt): a block holds ``block_windows``
-consecutive windows, so one Python call serves many windows, and the salt is
-a hash of the whole row, so even one item that takes a large share of a
-block's views is spread over ``salts`` groups and tasks. A group's state is
-the partial count of every (window, item) seen in it. Whenever the group is
-called - with new rows, or by its timer - it emits the windows whose close
-time the arrival watermark has passed and keeps the rest, with the timer set
-to the next close time. All groups see the same watermark, so every partial
-count of a window is emitted in the same micro-batch, where the caller sums
-them. State is bounded by the items of the windows still open.
+A view counts in its window of event time if it arrived before the window's
+end plus the allowed lateness (120 s). So a window is complete once the newest
+arrival has reached that time, whatever the producers' clocks say. Every
+micro-batch adds its counts per window and key to a table, together with its
+newest arrival; the windows that this arrival completes are summed over all
+batches and ranked. Both follow from the stored counts alone, so a repeated
+batch publishes what it did before, and how the stream is cut into batches
+makes no difference.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
 
 from shoplens.functions import window_start
 from shoplens.operators.ranking import (DEFAULT_ALLOWED_LATENESS_SECONDS,
                                         DEFAULT_WINDOW_SECONDS, counted_in_time)
+from shoplens.streaming.batches import read_batches, write_batch_once
+
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("views_count", T.LongType()),
+    T.StructField("newest_micros", T.LongType()),
+])
 
-_EMITTED_SCHEMA = "window_epoch bigint, key string, views_count bigint"
-_STATE_SCHEMA = "windows array<bigint>, keys array<string>, counts array<bigint>"
 
+def batch_counts(batch: DataFrame, key: str, seconds: int = DEFAULT_WINDOW_SECONDS,
+                 lateness_seconds: int = DEFAULT_ALLOWED_LATENESS_SECONDS) -> DataFrame:
+    """Views per window and key. Views that don't count share a row without window.
 
-def _counter(close_after_ms: int):
-    def count(group_key, batches, state):
-        import pandas as pd
+    They still show how far the arrivals have come.
+    """
+    counts = F.coalesce(F.col("timestamp").isNotNull() & F.col(key).isNotNull()
+                        & counted_in_time(batch, seconds, lateness_seconds), F.lit(False))
+    return (batch.groupBy(F.when(counts, window_start("timestamp", seconds)).alias("window_start"),
+                          F.when(counts, F.col(key).cast("string")).alias("key"))
+            .agg(F.count("*").alias("views_count"),
+                 F.max(F.unix_micros("arrived_at")).alias("newest_micros")))
 
-        parts = []
-        if state.exists:
-            windows, keys, counts = state.get
-            parts.append(pd.DataFrame({"window_epoch": pd.Series(windows, dtype="int64"),
-                                       "key": pd.Series(keys, dtype="object"),
-                                       "n": pd.Series(counts, dtype="int64")}))
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if len(pdf):
-                    grouped = pdf.groupby(["window_epoch", "key"], sort=False).size()
-                    parts.append(grouped.rename("n").reset_index())
-        if not parts:
-            state.remove()
-            return
-        merged = pd.concat(parts, ignore_index=True)
-        merged = merged.groupby(["window_epoch", "key"], sort=False)["n"].sum().reset_index()
-        close_ms = merged["window_epoch"] * 1000 + close_after_ms
-        watermark = state.getCurrentWatermarkMs()
-        done = close_ms <= watermark
-        if done.any():
-            out = merged[done]
-            yield pd.DataFrame({"window_epoch": out["window_epoch"].astype("int64"),
-                                "key": out["key"], "views_count": out["n"].astype("int64")})
-        rest = merged[~done]
-        if rest.empty:
-            state.remove()
-        else:
-            state.update((rest["window_epoch"].astype("int64").tolist(),
-                          rest["key"].tolist(), rest["n"].astype("int64").tolist()))
-            state.setTimeoutTimestamp(int(close_ms[~done].min()))
 
-    return count
+def _newest(spark: SparkSession, root: str, before: int) -> int:
+    found = read_batches(spark, root, COUNTS_SCHEMA, before=before).agg(F.max("newest_micros")).first()[0]
+    return -(2 ** 62) if found is None else found
 
 
-def closed_window_counts(stream: DataFrame, key: str, seconds: int = DEFAULT_WINDOW_SECONDS,
-                         lateness_seconds: int = DEFAULT_ALLOWED_LATENESS_SECONDS,
-                         watermark_delay: str = "10 minutes", block_windows: int = 60,
-                         salts: int = 2) -> DataFrame:
-    """Closed-window partial counts (window_start, key, views_count).
+def completed_windows(batch: DataFrame, batch_id: int, key: str, counts_root: str, late_root: str,
+                      seconds: int = DEFAULT_WINDOW_SECONDS,
+                      lateness_seconds: int = DEFAULT_ALLOWED_LATENESS_SECONDS) -> DataFrame:
+    """Counts (window_start, key, views_count) of the windows that this batch completes.
 
-    Each window is emitted once, in one micro-batch, as partial counts per
-    salt; sum them per (window_start, key) to get the window's counts.
-    ``stream`` needs ``timestamp``, ``arrived_at`` and ``key``. The watermark
-    is declared on ``arrived_at`` before the arrival rule is applied, so rows
-    that arrive too late to count still move arrival time forward.
-    ``watermark_delay`` only bounds how far out of arrival order the input
-    may be; it does not change which views count.
+    Views that come out of order, after their window was published, are counted
+    below ``late_root`` instead.
     """
-    tracked = stream.withWatermark("arrived_at", watermark_delay)
-    window_epoch = F.unix_seconds(window_start("timestamp", seconds))
-    rows = (tracked.where(F.col("timestamp").isNotNull() & F.col(key).isNotNull()
-                          & counted_in_time(tracked, seconds, lateness_seconds))
-            .select(window_epoch.alias("window_epoch"),
-                    F.col(key).cast("string").alias("key"),
-                    F.floor(window_epoch / F.lit(seconds * block_windows)).alias("block"),
-                    (F.abs(F.xxhash64(*stream.columns)) % F.lit(salts)).alias("salt"),
-                    "arrived_at"))
-    close_after_ms = (seconds + lateness_seconds) * 1000
-    counts = rows.groupBy("block", "salt").applyInPandasWithState(
-        _counter(close_after_ms), _EMITTED_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return counts.select(F.timestamp_seconds("window_epoch").alias("window_start"), "key",
-                         "views_count")
+    spark = batch.sparkSession
+    write_batch_once(batch_counts(batch, key, seconds, lateness_seconds), counts_root, batch_id)
+    earlier, newest = (_newest(spark, counts_root, end) for end in (batch_id, batch_id + 1))
+    complete_at = F.unix_micros("window_start") + (seconds + lateness_seconds) * 1_000_000
+    own = read_batches(spark, counts_root, COUNTS_SCHEMA, first=batch_id, before=batch_id + 1)
+    write_batch_once(own.where(complete_at <= earlier).drop("newest_micros"), late_root, batch_id)
+    return (read_batches(spark, counts_root, COUNTS_SCHEMA, before=batch_id + 1)
+            .where((complete_at > earlier) & (complete_at <= newest))
+            .groupBy("window_start", "key").agg(F.sum("views_count").alias("views_count")))

@@ -7,6 +7,7 @@ import datetime as dt
 from shoplens.operators import ranking
 from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
 from shoplens.streaming import jobs
+from shoplens.streaming.batches import write_batch_once
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, 0, 0, tzinfo=UTC)
@@ -124,3 +125,34 @@ def test_pipelines_run_continuously(spark, scratch):
     cats = jobs.read_rankings(spark, f"{scratch}/trends/top-categories", "category")
     assert sorted((r.category, r.views_count) for r in cats.where(F.col("rank") > 0)
                   .collect()) == [("7", 1), ("8", 1)]
+
+
+def test_each_window_is_published_once_however_the_stream_is_cut(spark, scratch):
+    source, ranked = f"{scratch}/source", f"{scratch}/rankings"
+    run = lambda: jobs.start_top_k(stream_of(spark, source), "item_id", ranked, f"{scratch}/ck",
+                                   alerts=f"{scratch}/outbox", available_now=True).awaitTermination()
+    # One item has most of the traffic, and the newest arrival falls on the closing time.
+    write_file(spark, source, "part-00000", [view("1", "a", 5, 6)] * 700 + [view("2", "a", 9, 10)])
+    run()
+    write_file(spark, source, "part-00001", [view("1", "a", 6, 90)] * 400 + [view("3", "a", 170, 180)])
+    run()
+    # A file that comes out of order after its window was published.
+    write_file(spark, source, "part-00002", [view("1", "a", 7, 91)] * 3)
+    write_file(spark, source, "part-00003", [view("1", None, 0, 10 ** 9)])
+    run()
+    got = jobs.read_rankings(spark, ranked, "item_id").orderBy("window_start", "rank").collect()
+    assert [(r["rank"], r.item_id, r.views_count) for r in got] == [(1, "1", 1100), (2, "2", 1), (1, "3", 1)]
+    assert [a.top_10_views_count for a in jobs.read_alerts(spark, f"{scratch}/outbox").collect()] == [1101]
+    late = spark.read.parquet(f"{ranked}-late").collect()
+    assert [(r.key, r.views_count) for r in late] == [("1", 3)]
+
+
+def test_a_failed_attempt_is_never_read(spark, scratch):
+    handoff = f"{scratch}/handoff"
+    rows = spark.createDataFrame([view("1", "a", 5, 6)], VIEW_EVENT_SCHEMA)
+    rows.write.parquet(f"{handoff}/_attempt-0-made-up")  # as a lost driver would leave it
+    assert write_batch_once(rows, handoff, 0)
+    assert not write_batch_once(rows, handoff, 0)
+    jobs.start_archive(spark, handoff, VIEW_EVENT_SCHEMA, f"{scratch}/archive", f"{scratch}/ck",
+                       available_now=True).awaitTermination()
+    assert jobs.read_archive_rows(spark, f"{scratch}/archive", VIEW_EVENT_SCHEMA).count() == 1
