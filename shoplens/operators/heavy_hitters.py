@@ -1,20 +1,12 @@
 """Approximate top-k per window with a bounded count error.
 
-For very high view rates the exact ranking has to shuffle one partial count
-per (window, item, task). Here each task first counts its own rows and keeps,
-per window, only the items whose local count exceeds ``eps`` times the
-window's local row count (a lossy-counting summary: at most 1/eps items per
-window and task survive). The kept partial counts are then summed by a normal
-Spark aggregation and ranked.
+For very high view rates the exact ranking has to keep one count per window and
+item. A frequent-items sketch per window keeps a bounded number of them, is
+merged like any other aggregate, and never holds more for a busier window.
 
-Guarantees, with N the window's rows and c_k its true k-th largest count:
-
-* every estimate is at most the true count and at least true - eps * N,
-  because each task drops at most eps * (its rows of the window) per item;
-* hence every listed item has a true count >= c_k - eps * N, and every item
-  with a true count > c_k + 2 * eps * N is listed;
-* a task that sees at most k distinct items of a window keeps them all, so a
-  window with fewer than k items is listed exactly.
+With room for M items, a sketch of N rows misjudges a count by at most
+3.5 * N / M. Room for 1024 items keeps that below 0.0035 * N, and windows with
+fewer than 768 distinct items are counted exactly.
 """
 
 from __future__ import annotations
@@ -23,42 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import window_start
-from shoplens.operators.ranking import DEFAULT_K, DEFAULT_WINDOW_SECONDS, rank_per_window
-
-_SUMMARY_SCHEMA = "window_start timestamp, item_key string, part_count bigint"
-
-
-def _task_summaries(eps: float, k: int):
-    def summarize(batches):
-        import pandas as pd
-
-        parts = [pdf.groupby(["window_start", "item_key"], sort=False).size()
-                 .rename("part_count").reset_index()
-                 for pdf in batches if not pdf.empty]
-        if not parts:
-            return
-        frame = (pd.concat(parts, ignore_index=True)
-                 .groupby(["window_start", "item_key"], sort=False)["part_count"].sum()
-                 .reset_index())
-        window_rows = frame.groupby("window_start")["part_count"].transform("sum")
-        window_keys = frame.groupby("window_start")["item_key"].transform("size")
-        keep = (frame["part_count"] > eps * window_rows) | (window_keys <= k)
-        kept = frame.loc[keep, ["window_start", "item_key", "part_count"]]
-        kept = kept.astype({"part_count": "int64"})
-        yield pd.DataFrame(kept)
+from shoplens.operators.ranking import DEFAULT_K, DEFAULT_WINDOW_SECONDS
 
-    return summarize
+TRACKED_ITEMS = 1024
 
 
 def approx_top_k_per_window(events: DataFrame, key: str = "item_id", k: int = DEFAULT_K,
-                            eps: float = 0.01, time_col: str = "timestamp",
+                            time_col: str = "timestamp",
                             seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Top ``k`` keys per window by estimated count (``est_count``)."""
     rows = (events.where(F.col(time_col).isNotNull() & F.col(key).isNotNull())
             .select(window_start(time_col, seconds).alias("window_start"),
                     F.col(key).alias("item_key")))
-    summaries = rows.mapInPandas(_task_summaries(eps, k), _SUMMARY_SCHEMA)
-    estimates = (summaries.groupBy("window_start", "item_key")
-                 .agg(F.sum("part_count").alias("est_count")))
-    ranked = rank_per_window(estimates, "item_key", k, count_col="est_count")
-    return ranked.select("window_start", "rank", F.col("item_key").alias(key), "est_count")
+    top = rows.groupBy("window_start").agg(
+        F.expr(f"approx_top_k(item_key, {k}, {TRACKED_ITEMS})").alias("top"))
+    return top.select("window_start", F.posexplode("top").alias("at", "found")).select(
+        "window_start", (F.col("at") + 1).alias("rank"), F.col("found.item").alias(key),
+        F.col("found.count").alias("est_count"))

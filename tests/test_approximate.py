@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections import defaultdict
 
 import duckdb
@@ -66,3 +68,15 @@ def test_approx_top_items_bounds(spark, sf001):
                 assert item in names
         if len(items) < 10:
             assert {r.item_id: r.est_count for r in got} == items
+
+
+def test_approx_top_items_of_light_and_small_windows(spark):
+    from shoplens.operators.heavy_hitters import approx_top_k_per_window
+
+    light = [(f"i{n}", dt.datetime(2026, 3, 1, 0, 0, n % 60)) for n in range(3000)]
+    small = [(f"s{n % 4}", dt.datetime(2026, 3, 1, 0, 1, n % 60)) for n in range(10)]
+    rows = approx_top_k_per_window(spark.createDataFrame(light + small, "item_id string, timestamp timestamp"))
+    found = [(r.window_start.minute, r["rank"], r.item_id, r.est_count) for r in rows.collect()]
+    assert sum(minute == 0 for minute, *_ in found) == 10
+    assert {(item, count) for minute, _, item, count in found if minute == 1} == {
+        ("s0", 3), ("s1", 3), ("s2", 2), ("s3", 2)}
