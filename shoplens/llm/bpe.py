@@ -28,7 +28,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Text whose words are encoded together in a task.
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 5 << 20
 
 
 def read_ranks(path: str) -> bytes:
@@ -92,7 +92,8 @@ def replay_merges(words: list[bytes], table: MergeTable) -> tuple[np.ndarray, np
     inside = np.ones(len(ids), bool)
     inside[ends - 1] = inside[-1] = False
     ids[inside] = table.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+    after = np.arange(1, len(ids) + 1, dtype=np.int32)
+    before = np.arange(-1, len(ids) - 1, dtype=np.int32)
     after[-1] = len(ids) - 1
     pair = np.full(len(ids), table.NONE, np.int32)
     pair[:-1] = table.lookup(ids[:-1], ids[1:])
@@ -176,7 +177,10 @@ def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indexes of the runs that begin at ``starts``, one run after the other."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+    number = np.int32 if total + int(starts.max(initial=0)) < 2 ** 31 else np.int64
+    runs = np.repeat((starts - (ends - lengths)).astype(number), lengths)
+    runs += np.arange(total, dtype=number)
+    return runs
 
 
 def _split_at_spaces(texts: pa.Array) -> tuple[_Numbers, list[np.ndarray]]:
@@ -209,7 +213,7 @@ def encode_texts(texts: pa.Array, split: regex.Pattern, table: MergeTable) -> It
         part_ids = word_ids[_gather((np.cumsum(lengths) - lengths)[part_words], lengths[part_words])]
         word_ends = np.concatenate([[0], np.cumsum(lengths[part_words])])
         part_ends = np.cumsum(np.fromiter(map(len, in_part), np.int64, len(in_part)))
-        bounds = np.concatenate([[0], word_ends[part_ends]])
+        bounds = np.concatenate([[0], word_ends[part_ends]]).astype(np.int32)
         numbers = np.concatenate(found)
         lengths = np.diff(bounds)[numbers]
         ids = part_ids[_gather(bounds[numbers], lengths)]
