@@ -53,11 +53,32 @@ def blocked_ips_at(blocklist: DataFrame, now: Column) -> DataFrame:
 def upsert_blocklist(blocklist: DataFrame) -> DataFrame:
     """Keyed blocklist: one row per IP with its latest expiry, expired kept.
 
-    Taking the maximum makes the merge idempotent and independent of row
-    order: merging the same rows again gives the same table.
+    ``listed_at`` is that of the entry that expires last. Taking the maximum
+    makes the merge idempotent and independent of row order: merging the same
+    rows again gives the same table.
     """
+    last = F.min(F.struct(F.col("expires_on").isNull(), -F.col("expires_on"), "listed_at"))
     return (blocklist.where(F.col("user_ip").isNotNull())
-            .groupBy("user_ip").agg(F.max("expires_on").alias("expires_on")))
+            .groupBy("user_ip").agg(F.max("expires_on").alias("expires_on"),
+                                    last["listed_at"].alias("listed_at")))
+
+
+def merge_blocklist(old: DataFrame, new: DataFrame) -> DataFrame:
+    """A keyed blocklist with the entries of ``new`` put in by IP.
+
+    A re-flagged IP takes the new expiry. Where its old block still runs when
+    the new one starts, the two become one that began with the old, so that
+    views which arrived during the old block stay blocked.
+    """
+    fresh = upsert_blocklist(new).select(
+        F.col("user_ip").alias("_ip"), F.col("expires_on").alias("_expires"),
+        F.col("listed_at").alias("_listed"))
+    goes_on = F.col("expires_on") * F.lit(_MICROS) >= _micros(F.col("_listed"))
+    listed = (F.when(F.col("_ip").isNull() | (goes_on & F.col("listed_at").isNull()), F.col("listed_at"))
+              .when(goes_on, F.least("listed_at", "_listed")).otherwise(F.col("_listed")))
+    return old.join(fresh, F.col("user_ip") == F.col("_ip"), "full_outer").select(
+        F.coalesce("user_ip", "_ip").alias("user_ip"),
+        F.coalesce("_expires", "expires_on").alias("expires_on"), listed.alias("listed_at"))
 
 
 def block_intervals(blocklist: DataFrame) -> DataFrame:

@@ -146,23 +146,26 @@ def tune_penalty(corpus: DataFrame, c_values=(0.01, 0.1, 1.0, 10.0, 100.0),
                  folds: int = 3, seed: int = 7) -> DataFrame:
     """Cross-validated accuracy for each penalty strength C; marks the best.
 
-    The grid is over C; each fold's ``regParam`` is ``1/(C*n)`` with n the
-    corpus size, the same scaling the final model uses.
+    ``regParam`` is ``1/(C*n)`` with n the corpus size, the same scaling the
+    final model uses. Terms are counted once for all folds: a term that a
+    fold's training rows lack keeps a weight of zero, so the vocabulary of the
+    whole corpus gives the same verdicts as the fold's own.
     """
-    training = _training_frame(corpus).persist()
+    rows = _training_frame(corpus)
+    *counting, classifier = _pipeline(1.0).getStages()
+    features = Pipeline(stages=counting).fit(rows).transform(rows).select(
+        "spam_features", "label").persist()
     try:
-        n = training.count()
-        pipeline = _pipeline(1.0)
-        lr = pipeline.getStages()[-1]
-        grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in c_values]).build()
+        n = features.count()
+        grid = ParamGridBuilder().addGrid(classifier.regParam, [1.0 / (c * n) for c in c_values]).build()
         evaluator = MulticlassClassificationEvaluator(labelCol="label",
                                                       predictionCol="prediction",
                                                       metricName="accuracy")
-        cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+        cv = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=evaluator,
                             numFolds=folds, seed=seed, parallelism=1)
-        metrics = cv.fit(training).avgMetrics
+        metrics = cv.fit(features).avgMetrics
     finally:
-        training.unpersist()
+        features.unpersist()
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     spark = corpus.sparkSession
     rows = [(float(c), float(m), i == best) for i, (c, m) in enumerate(zip(c_values, metrics))]

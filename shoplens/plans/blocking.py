@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shoplens.functions import utc_day
 from shoplens.operators import abuse, blocklist as bl, reports
 from shoplens.session import new_work_dir
-from shoplens.sinks.files import read_latest_version, save_blocklist
+from shoplens.sinks.files import read_archive_day, read_blocklist, save_blocklist
 from shoplens.sources import tables
-from shoplens.sources.schemas import VIEW_COLUMNS
+from shoplens.sources.schemas import VIEW_COLUMNS, VIEW_EVENT_SCHEMA
 
 # Reporting clock for the blocklist reports: 2026-03-20T00:00:00Z.
 REPORT_CLOCK_EPOCH = 1773964800
@@ -67,8 +67,8 @@ def run_upsert_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     the newest complete version, as every reader of the table does.
     """
     table = new_work_dir(spark, "blocklist-table")
-    save_blocklist(bl.upsert_blocklist(tables.blocklist_log(spark, tables_dir)), table, "upsert")
-    return read_latest_version(spark, table)
+    save_blocklist(tables.blocklist_log(spark, tables_dir), table, "upsert")
+    return read_blocklist(spark, table).select("user_ip", "expires_on")
 
 
 UPSERT_BLOCKLIST_SQL = """
@@ -180,10 +180,10 @@ def views_of_day(views: DataFrame, day: dt.date) -> DataFrame:
 def flag_day(day_views: DataFrame, now_epoch: int,
              min_rate: float = abuse.DEFAULT_MIN_RATE,
              ttl_seconds: int = abuse.DEFAULT_TTL_SECONDS) -> DataFrame:
-    """IPs of one day's views whose rate reaches ``min_rate``, with expiry."""
+    """IPs of one day's views whose rate reaches ``min_rate``, blocked from now until they expire."""
     flagged = abuse.suspicious_ips(day_views, min_rate)
     return abuse.with_expiry(flagged, _clock(now_epoch), ttl_seconds).select(
-        "user_ip", "expires_on")
+        "user_ip", "expires_on", _clock(now_epoch).alias("listed_at"))
 
 
 def refresh_blocklist(views: DataFrame, target: str, day: dt.date, now_epoch: int,
@@ -201,6 +201,17 @@ def refresh_blocklist(views: DataFrame, target: str, day: dt.date, now_epoch: in
     return flagged
 
 
+def refresh_from_archive(spark: SparkSession, archive: str, target: str, day: dt.date,
+                         now_epoch: int, mode: str = "append") -> DataFrame:
+    """The daily job over the archive that the live filter fills.
+
+    Only the day's folders are read, and of them what arrived before the run.
+    """
+    archived = read_archive_day(spark, archive, VIEW_EVENT_SCHEMA, day)
+    return refresh_blocklist(archived.where(F.col("arrived_at") < _clock(now_epoch)), target, day,
+                             now_epoch, mode)
+
+
 def run_refresh_blocklist(spark: SparkSession, tables_dir: str,
                           day: dt.date = DETECTION_DAY,
                           now_epoch: int = DETECTION_CLOCK_EPOCH,
@@ -209,9 +220,7 @@ def run_refresh_blocklist(spark: SparkSession, tables_dir: str,
     return what it wrote."""
     target = new_work_dir(spark, "blocklist")
     refresh_blocklist(tables.view_events(spark, tables_dir), target, day, now_epoch, mode)
-    if mode == "append":
-        return spark.read.schema("user_ip string, expires_on bigint").json(target)
-    return read_latest_version(spark, target)
+    return read_blocklist(spark, target).select("user_ip", "expires_on")
 
 
 REFRESH_BLOCKLIST_SQL = """

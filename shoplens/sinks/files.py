@@ -8,11 +8,15 @@ writer never overwrites the version it is reading.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.blocklist import merge_blocklist, upsert_blocklist
 from shoplens.sources.files import ARCHIVE_TIME_FORMAT, path_exists
+from shoplens.sources.schemas import BLOCKLIST_LOG_SCHEMA
 
 _VERSION_PREFIX = "version="
 
@@ -50,6 +54,18 @@ def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).option("timestampFormat", ARCHIVE_TIME_FORMAT).json(path)
 
 
+def read_archive_day(spark: SparkSession, path: str, schema: T.StructType, day: dt.date) -> DataFrame:
+    """One UTC day of an archive in hour folders; only that day's folders are read.
+
+    A missing archive or day gives an empty table.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_archive(spark, path, schema).where(
+        (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
+    ).select(*schema.fieldNames())
+
+
 def export_csv(df: DataFrame, prefix: str) -> None:
     """Append the result as new CSV files with a header under ``prefix``.
 
@@ -62,23 +78,38 @@ def export_csv(df: DataFrame, prefix: str) -> None:
 
 
 def save_blocklist(flagged: DataFrame, target: str, mode: str) -> None:
-    """Write flagged IPs: ``append`` JSON rows, or ``upsert`` into a keyed table."""
-    rows = flagged.where(F.col("user_ip").isNotNull()).select("user_ip", "expires_on")
+    """Write flagged IPs: ``append`` JSON rows, or ``upsert`` into a keyed table.
+
+    ``listed_at`` says from when on an entry blocks; without that column it
+    blocks whatever arrived before its expiry. Read both with ``read_blocklist``.
+    """
+    if "listed_at" not in flagged.columns:
+        flagged = flagged.withColumn("listed_at", F.lit(None).cast("timestamp"))
+    rows = flagged.where(F.col("user_ip").isNotNull()).select(*BLOCKLIST_LOG_SCHEMA.fieldNames())
     if mode == "append":
-        rows.write.mode("append").json(target)
+        rows.write.mode("append").option("timestampFormat", ARCHIVE_TIME_FORMAT).json(target)
     elif mode == "upsert":
-        spark = flagged.sparkSession
-        old = read_latest_version(spark, target)
-        if old is None:
-            merged = rows
-        else:
-            merged = old.join(rows.select("user_ip"), "user_ip", "left_anti").unionByName(rows)
-        write_version(merged.groupBy("user_ip").agg(F.max("expires_on").alias("expires_on")),
-                      target)
+        old = read_latest_version(flagged.sparkSession, target)
+        write_version(upsert_blocklist(rows) if old is None else merge_blocklist(old, rows), target)
     else:
         raise ValueError(f"unknown blocklist output mode: {mode!r}")
 
 
+def read_blocklist(spark: SparkSession, path: str) -> DataFrame:
+    """The blocklist as it is now, whichever way ``save_blocklist`` wrote it.
+
+    An absent blocklist is empty (nothing blocked); one that exists but cannot
+    be read raises, rather than letting blocked traffic through.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], BLOCKLIST_LOG_SCHEMA)
+    keyed = read_latest_version(spark, path)
+    if keyed is not None:
+        return keyed
+    return (spark.read.schema(BLOCKLIST_LOG_SCHEMA).option("timestampFormat", ARCHIVE_TIME_FORMAT)
+            .option("mode", "FAILFAST").json(path))
+
+
 def list_versions(spark: SparkSession, table: str) -> list[int]:
     """Complete snapshot versions of ``table``, oldest first."""
     if not path_exists(spark, table):

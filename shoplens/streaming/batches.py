@@ -1,4 +1,4 @@
-"""Idempotent micro-batch output and live reads for ``foreachBatch`` jobs.
+"""Idempotent micro-batch output for ``foreachBatch`` jobs.
 
 ``foreachBatch`` runs at least once per batch id: after a failure Spark
 replays the same batch. An attempt at batch N writes to a folder whose name
@@ -14,9 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.sources.files import path_exists
-from shoplens.sources.schemas import BLOCKLIST_LOG_SCHEMA
-
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/microbatch={batch_id}"
@@ -56,18 +53,6 @@ def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", f
     return spark.read.schema(schema).format(fmt).load(folders).select(*schema.fieldNames())
 
 
-def read_live_blocklist(spark: SparkSession, path: str) -> DataFrame:
-    """The blocklist as it is now: every entry written so far.
-
-    An absent blocklist is empty (nothing blocked); a blocklist that exists
-    but cannot be read raises, failing the batch rather than letting blocked
-    traffic through.
-    """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], BLOCKLIST_LOG_SCHEMA)
-    return spark.read.schema(BLOCKLIST_LOG_SCHEMA).parquet(path)
-
-
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` (and parents) when absent, so a file stream can start on it."""
     jvm = spark.sparkContext._jvm

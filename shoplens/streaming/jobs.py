@@ -26,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import blocklist as bl, moderation, ranking
 from shoplens.operators.catalog import with_item_details
-from shoplens.sinks.files import with_hour_folders
+from shoplens.sinks.files import read_blocklist, with_hour_folders
 from shoplens.sources.files import ARCHIVE_TIME_FORMAT
 from shoplens.sources.records import decode_records
 from shoplens.sources.schemas import REVIEW_EVENT_COLUMNS, VIEW_EVENT_COLUMNS
-from shoplens.streaming.batches import ensure_folder, read_live_blocklist, write_batch_once
+from shoplens.streaming.batches import ensure_folder, write_batch_once
 from shoplens.streaming.windows import completed_windows
 
 RANKING_SCHEMA = T.StructType([
@@ -77,19 +77,20 @@ def read_handoff(spark: SparkSession, handoff: str, schema: T.StructType) -> Dat
 
 
 def start_view_filter(views: DataFrame, blocklist_path: str, handoff: str, checkpoint: str,
-                      available_now: bool = False) -> StreamingQuery:
+                      available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """First hop for views: drop views whose IP is blocked at their arrival."""
     def filter_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        blocklist = read_live_blocklist(spark, blocklist_path)
+        blocklist = read_blocklist(spark, blocklist_path)
         kept = bl.drop_blocked_at(batch, blocklist, "arrived_at")
         write_batch_once(kept.select(*VIEW_EVENT_COLUMNS), handoff, batch_id)
 
-    return _start(views.writeStream.foreachBatch(filter_batch), checkpoint, available_now)
+    return _start(views.writeStream.foreachBatch(filter_batch), checkpoint, available_now, interval)
 
 
 def start_archive(spark: SparkSession, handoff: str, schema: T.StructType, archive: str,
-                  checkpoint: str, available_now: bool = False) -> StreamingQuery:
+                  checkpoint: str, available_now: bool = False,
+                  interval: str = "10 seconds") -> StreamingQuery:
     """Archive hand-off rows as JSON lines in UTC year/month/day/hour folders.
 
     The file sink records committed files in its own log, so the archive
@@ -100,7 +101,22 @@ def start_archive(spark: SparkSession, handoff: str, schema: T.StructType, archi
     writer = (with_hour_folders(rows).writeStream.format("json")
               .option("path", archive).option("timestampFormat", ARCHIVE_TIME_FORMAT)
               .partitionBy("year", "month", "day", "hour").outputMode("append"))
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, interval)
+
+
+def all_events(views: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Views and reviews as one table; ``stream`` says which, and views have no review fields."""
+    def named(events: DataFrame, name: str) -> DataFrame:
+        return events.select(F.lit(name).alias("stream"), *events.columns)
+
+    return named(reviews, "reviews").unionByName(named(views, "views"), allowMissingColumns=True)
+
+
+def start_event_store(events: DataFrame, path: str, checkpoint: str,
+                      available_now: bool = False) -> StreamingQuery:
+    """Store events as typed Parquet rows, each once, whatever restarts."""
+    return _start(events.writeStream.format("parquet").option("path", path).outputMode("append"),
+                  checkpoint, available_now)
 
 
 def read_archive_rows(spark: SparkSession, archive: str, schema: T.StructType) -> DataFrame:
@@ -120,7 +136,7 @@ def start_review_moderation(reviews: DataFrame, blocklist_path: str, model: Pipe
     """
     def moderate_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        blocklist = read_live_blocklist(spark, blocklist_path)
+        blocklist = read_blocklist(spark, blocklist_path)
         tagged = bl.tag_blocked_at(batch, blocklist, "arrived_at", flag="_blocked")
         judged = moderation.with_verdicts(tagged, model, moderation.review_malformed(),
                                           F.col("_blocked")).drop("_blocked").persist()
@@ -145,7 +161,7 @@ def start_record_verdicts(records: DataFrame, blocklist_path: str, verdicts: str
     """
     def judge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        blocklist = read_live_blocklist(spark, blocklist_path)
+        blocklist = read_blocklist(spark, blocklist_path)
         decoded = decode_records(batch, text_fields=("user_ip",))
         tagged = bl.tag_blocked_at(decoded, blocklist, "arrived_at", flag="_blocked")
         reason = (F.when(F.col("malformed") | ~F.col("text_fields_ok"),
@@ -215,7 +231,7 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_ingest_views(spark: SparkSession, views: DataFrame, blocklist_path: str,
-                       root: str) -> list[StreamingQuery]:
+                       root: str, interval: str = "10 seconds") -> list[StreamingQuery]:
     """Views pipeline: live-blocklist filter, then the hour-folder archive.
 
     Folders below ``root``: ``handoff``, ``archive`` and one checkpoint per query.
@@ -223,9 +239,10 @@ def start_ingest_views(spark: SparkSession, views: DataFrame, blocklist_path: st
     from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
 
     return [
-        start_view_filter(views, blocklist_path, f"{root}/handoff", f"{root}/ck-filter"),
+        start_view_filter(views, blocklist_path, f"{root}/handoff", f"{root}/ck-filter",
+                          interval=interval),
         start_archive(spark, f"{root}/handoff", VIEW_EVENT_SCHEMA, f"{root}/archive",
-                      f"{root}/ck-archive"),
+                      f"{root}/ck-archive", interval=interval),
     ]
 
 

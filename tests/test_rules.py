@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import split_title_body, text_after_first_tab, word_tokens
 from shoplens.operators import abuse, blocklist as bl, ranking, ratings, reports
-from shoplens.sinks.files import read_latest_version, save_blocklist
+from shoplens.sinks.files import read_blocklist, save_blocklist
 from shoplens.sources.records import decode_delivery_records
 from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
 
@@ -184,7 +184,8 @@ def test_blocklist_modes(spark, scratch):
     later = spark.createDataFrame([("b", 30), ("c", 40)], "user_ip string, expires_on bigint")
     save_blocklist(later, f"{scratch}/keyed", "upsert")
     save_blocklist(later, f"{scratch}/keyed", "upsert")
-    got = sorted(tuple(r) for r in read_latest_version(spark, f"{scratch}/keyed").collect())
+    got = sorted(tuple(r) for r in read_blocklist(spark, f"{scratch}/keyed")
+                 .select("user_ip", "expires_on").collect())
     assert got == [("a", 10), ("b", 30), ("c", 40)]
     with pytest.raises(ValueError):
         save_blocklist(rows, f"{scratch}/x", "replace")

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from shoplens.operators import ranking
-from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
+from shoplens.plans.blocking import refresh_from_archive
+from shoplens.sinks.files import read_archive_day, save_blocklist
+from shoplens.sources.files import read_event_stream
+from shoplens.sources.schemas import (BLOCKLIST_LOG_SCHEMA, REVIEW_FIELDS, VIEW_EVENT_SCHEMA,
+                                      VIEW_SCHEMA)
 from shoplens.streaming import jobs
 from shoplens.streaming.batches import write_batch_once
 
@@ -39,9 +45,8 @@ def test_filter_and_archive_survive_a_restart(spark, scratch):
     jobs.start_view_filter(stream_of(spark, source), blocklist, available_now=True,
                            **ckpt).awaitTermination()
     # "b" is blocked from second 100 on, written while the job is stopped.
-    spark.createDataFrame([("b", int(at(10_000).timestamp()), at(100))],
-                          "user_ip string, expires_on bigint, listed_at timestamp") \
-        .write.parquet(blocklist)
+    save_blocklist(spark.createDataFrame([("b", int(at(10_000).timestamp()), at(100))],
+                                         BLOCKLIST_LOG_SCHEMA), blocklist, "append")
     write_file(spark, source, "part-00001", [view("4", "b", 150, 151), view("5", "a", 160, 161)])
     jobs.start_view_filter(stream_of(spark, source), blocklist, available_now=True,
                            **ckpt).awaitTermination()
@@ -100,9 +105,8 @@ def test_pipelines_run_continuously(spark, scratch):
     write_file(spark, source, "part-00000", [view("1", "a", 5, 6), view("2", "b", 7, 8),
                                              view("2", "c", 9, 10)])
     write_file(spark, source, "part-00001", [view("1", None, 0, 10 ** 9)])
-    spark.createDataFrame([("b", int(at(10_000).timestamp()), None)],
-                          "user_ip string, expires_on bigint, listed_at timestamp") \
-        .write.parquet(blocklist)
+    save_blocklist(spark.createDataFrame([("b", int(at(10_000).timestamp()), None)],
+                                         BLOCKLIST_LOG_SCHEMA), blocklist, "upsert")
     items = spark.createDataFrame([("1", "t", "d", "7"), ("2", "t", "d", "8")],
                                   "item_id string, title string, description string, "
                                   "category string")
@@ -156,3 +160,71 @@ def test_a_failed_attempt_is_never_read(spark, scratch):
     jobs.start_archive(spark, handoff, VIEW_EVENT_SCHEMA, f"{scratch}/archive", f"{scratch}/ck",
                        available_now=True).awaitTermination()
     assert jobs.read_archive_rows(spark, f"{scratch}/archive", VIEW_EVENT_SCHEMA).count() == 1
+
+
+@pytest.mark.parametrize("mode", ["append", "upsert"])
+def test_nightly_check_feeds_the_filter(spark, scratch, mode):
+    source, blocklist, archive = (f"{scratch}/{name}" for name in ("source", "blocklist", "archive"))
+    day = 86400
+    run_at = 23 * 3600  # the check's time of day
+
+    def ingest(number, rows):
+        write_file(spark, source, f"part-{number:05d}", rows)
+        jobs.start_view_filter(stream_of(spark, source), blocklist, f"{scratch}/handoff",
+                               f"{scratch}/ck1", available_now=True).awaitTermination()
+        jobs.start_archive(spark, f"{scratch}/handoff", VIEW_EVENT_SCHEMA, archive, f"{scratch}/ck2",
+                           available_now=True).awaitTermination()
+
+    def check(number):
+        refresh_from_archive(spark, archive, blocklist, (T0 + dt.timedelta(days=number)).date(),
+                             int(at(number * day + run_at).timestamp()), mode)
+
+    ingest(0, [view("early", "bot", 50, 51)] * 6 + [view("early", "guest", 70, 71)])
+    check(0)
+    # In the second file one view arrived before the flag; the others lie within the block.
+    ingest(1, [view("before", "bot", 60, run_at - 1), view("blocked", "bot", run_at, run_at)]
+           + [view("blocked", "bot", day + 5, day + 6)] * 9 + [view("free", "guest", day, day + 1)])
+    check(1)  # what was dropped doesn't prolong the block
+    ingest(2, [view("after", "bot", day + run_at, day + run_at)])
+    got = sorted(r.item_id for r in jobs.read_archive_rows(spark, archive, VIEW_EVENT_SCHEMA).collect())
+    assert got == ["after", "before"] + ["early"] * 7 + ["free"]
+
+
+def test_a_day_is_read_from_its_own_folders(spark, scratch):
+    rows = [view("1", "a", 5, 6), view("2", "a", 86400, 86401), view("3", "a", None, 7)]
+    write_file(spark, f"{scratch}/handoff", "microbatch=0", rows)
+    jobs.start_archive(spark, f"{scratch}/handoff", VIEW_EVENT_SCHEMA, f"{scratch}/archive",
+                       f"{scratch}/ck", available_now=True).awaitTermination()
+    found = read_archive_day(spark, f"{scratch}/archive", VIEW_EVENT_SCHEMA, T0.date())
+    assert [r.item_id for r in found.collect()] == ["1"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_event_streams_read_whole_and_fractional_seconds(spark, scratch):
+    # made-up events in the producers' form
+    views = ['{"item_id":" 7","user_ip":null,"device_type":"","device_id":"1","timestamp":"2026-03-01T00:00:01Z"}',
+             '{"timestamp":"2026-03-01T00:00:01.000250Z","device_id":"1","item_id":"8"}']
+    review = ('{"item_id":"7","timestamp":null,"review_title":"a \\"b\\"","review_text":"c\\nd",'
+              '"review_stars":4}')
+    schema = type(VIEW_SCHEMA)(VIEW_SCHEMA.fields + REVIEW_FIELDS)
+
+    def run():
+        events = jobs.all_events(read_event_stream(spark, f"{scratch}/views", VIEW_SCHEMA),
+                                 read_event_stream(spark, f"{scratch}/reviews", schema))
+        jobs.start_event_store(events, f"{scratch}/events", f"{scratch}/ck",
+                               available_now=True).awaitTermination()
+
+    spark.createDataFrame([(line,) for line in views[:1]], "value string").write.text(f"{scratch}/views")
+    spark.createDataFrame([(review,)], "value string").write.text(f"{scratch}/reviews")
+    run()
+    spark.createDataFrame([(views[1],)], "value string").write.mode("append").text(f"{scratch}/views")
+    run()
+    run()
+    got = {(r.stream, r.item_id, r.device_type, r.timestamp, r.review_text)
+           for r in spark.read.parquet(f"{scratch}/events").collect()}
+    second = dt.datetime(2026, 3, 1, 0, 0, 1)
+    assert got == {("views", " 7", "", second, None),
+                   ("views", "8", None, second.replace(microsecond=250), None),
+                   ("reviews", "7", None, None, "c\nd")}
+    assert spark.read.parquet(f"{scratch}/events").count() == 3
