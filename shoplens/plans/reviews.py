@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import full_text, is_blank, split_title_body, utc_day, word_tokens
-from shoplens.operators import blocklist as bl, moderation, reports, spam
+from shoplens.operators import blocklist as bl, moderation, reports, spam, visits
 from shoplens.plans.blocking import REPORT_CLOCK_EPOCH
 from shoplens.session import new_work_dir
 from shoplens.sources import tables
@@ -195,3 +195,17 @@ FROM review_events r JOIN catalog c ON r.item_id = c.item_id
 WHERE r."timestamp" IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def run_reviews_with_last_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with its author's latest earlier view of the item, if any."""
+    return visits.with_last_view(tables.review_events(spark, tables_dir),
+                                 tables.view_events(spark, tables_dir))
+
+
+REVIEWS_WITH_LAST_VIEW_SQL = """
+SELECT r.*, (SELECT max(v."timestamp") FROM view_events v
+             WHERE v.user_ip = r.user_ip AND v.item_id = r.item_id
+               AND v."timestamp" <= r."timestamp") AS last_viewed_at
+FROM review_events r
+"""

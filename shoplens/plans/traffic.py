@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import abuse, catalog, heavy_hitters, ranking, reports
+from shoplens.operators import abuse, catalog, heavy_hitters, ranking, reports, visits
 from shoplens.sources import tables
 
 
@@ -275,3 +275,22 @@ SELECT item_id, title, description, category,
                    lambda x: x IS NOT NULL) AS too_long
 FROM catalog_items
 """
+
+
+def run_view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visitor's views grouped into visits that end after 30 minutes without a view."""
+    return visits.view_sessions(tables.view_events(spark, tables_dir))
+
+
+VIEW_SESSIONS_SQL = """
+WITH v AS (
+  SELECT *, CASE WHEN epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER w < 1800000000
+                 THEN 0 ELSE 1 END AS opens
+  FROM view_events
+  WHERE user_ip IS NOT NULL AND device_id IS NOT NULL AND "timestamp" IS NOT NULL
+  WINDOW w AS (PARTITION BY user_ip, device_id ORDER BY "timestamp")),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_ip, device_id ORDER BY "timestamp") AS visit FROM v)
+SELECT user_ip, device_id, min("timestamp") AS session_start, max("timestamp") AS session_end,
+       count(*) AS views_count, count(DISTINCT item_id) AS items_count
+FROM s GROUP BY user_ip, device_id, visit
+"""

@@ -42,6 +42,8 @@ CASES = [
     (ratings.run_publish_ratings, ratings.PUBLISH_RATINGS_SQL),
     (blocking.run_blocklist_hit_rate, blocking.BLOCKLIST_HIT_RATE_SQL),
     (reviews.run_ratings_by_category, reviews.RATINGS_BY_CATEGORY_SQL),
+    (traffic.run_view_sessions, traffic.VIEW_SESSIONS_SQL),
+    (reviews.run_reviews_with_last_view, reviews.REVIEWS_WITH_LAST_VIEW_SQL),
     (blocking.run_device_share_by_day, blocking.DEVICE_SHARE_BY_DAY_SQL),
 ]
 
