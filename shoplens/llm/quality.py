@@ -154,13 +154,16 @@ def with_quality(documents: DataFrame, labels: DataFrame, unlabelled: DataFrame,
     """Add ``score``, the probability that a text is good, and ``predicted``.
 
     Only labels of 1 in ``labels`` (doc_id, quality) are used. ``unlabelled``
-    (text) is a sample of texts as they come. Scores depend on the text alone;
+    (doc_id, text) has texts as they come, of which at most ``rows`` are used. Scores depend on the text alone;
     NULL reads as an empty text. Without good or unlabelled texts every score
     is 0.5. Existing columns named like the new ones are replaced.
     """
     kept = [c for c in documents.columns if c.lower() not in ("score", "predicted")]
     good = training_sample(documents, labels.where("quality = 1"), "quality", rows).column("text")
-    mixed = unlabelled.select("text").orderBy(F.xxhash64("text")).limit(rows).toArrow().column("text")
+    # Ids are chosen first, so that no task gathers texts that aren't used.
+    chosen = unlabelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    mixed = (unlabelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .orderBy(F.xxhash64("doc_id"), "text").limit(rows).toArrow().column("text"))
     if len(good) < 2 or len(mixed) < 2:
         return documents.select(*(documents[c] for c in kept), F.lit(0.5).alias("score"),
                                 F.lit(1).alias("predicted"))
