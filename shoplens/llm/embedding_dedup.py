@@ -24,11 +24,14 @@ COSINE = 0.98
 # Pivots, at most, and the vectors they are chosen from: those with the lowest hashes of their ids.
 PIVOTS = 256
 SAMPLED = 1024
-# Pivots closer than this would be in no firm order for the vectors around them.
-PIVOT_COSINE = 0.8
+# Pivots closer than the first of these are in no firm order for the vectors around them. The
+# others are for samples that lie too close together to give enough pivots.
+PIVOT_COSINES = (0.8, 0.9, 0.95, COSINE)
 # A vector's description, and how much of it two vectors must share to be compared.
 NEAREST = 12
 SHARED = 4
+# Share of the least similar links that must be found in a trial on the sample.
+FOUND = 0.99
 # Lists are dealt out in blocks of about this many vectors.
 BLOCK_ROWS = 512
 
@@ -58,18 +61,53 @@ def describe(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.take_along_axis(found, order, axis=1)
 
 
-def spread_out(rows: list[list[float]]) -> list[np.ndarray]:
-    """Unit vectors of a sample that keep their distance from one another."""
+def spread_out(units: list[np.ndarray]) -> list[np.ndarray]:
+    """Unit vectors of a sample that keep their distance from one another, the farthest apart first."""
+    cosines = np.full((len(units), len(units)), -1.0)
+    sizes = np.array([len(unit) for unit in units])
+    for size in np.unique(sizes):
+        mine = np.flatnonzero(sizes == size)
+        rows = np.array([units[k] for k in mine])
+        cosines[np.ix_(mine, mine)] = rows @ rows.T
     kept: list[np.ndarray] = []
-    for row in rows:
-        unit = np.array(row) / np.abs(row).max()
-        unit /= np.linalg.norm(unit)
-        if len(kept) < PIVOTS and all(len(unit) != len(other) or unit @ other < PIVOT_COSINE
-                                      for other in kept):
-            kept.append(unit)
+    nearest = np.full(len(units), -1.0)
+    for limit in PIVOT_COSINES:
+        for k, unit in enumerate(units):
+            if len(kept) < PIVOTS and (not kept or nearest[k] < limit):
+                kept.append(unit)
+                nearest = np.maximum(nearest, cosines[k])
     return kept
 
 
+def fitted(pivots: list[np.ndarray], size: int) -> np.ndarray:
+    """Pivots cut or filled up with zeros to one length."""
+    rows = np.array([np.resize(np.append(row, np.zeros(size)), size) for row in pivots])
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+
+
+def pivots_to_use(units: np.ndarray, pivots: np.ndarray) -> int:
+    """How many of the pivots, at most, find the links of vectors like these.
+
+    The closer vectors lie together, the more a link's two ends differ in their
+    nearest pivots. So each vector of the sample is moved towards another one
+    as far as a link reaches, and pivots are halved until the two still meet.
+    With NEAREST pivots or fewer all vectors meet.
+    """
+    aside = np.roll(units, 1, axis=0) - units
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    lengths = np.linalg.norm(aside, axis=1, keepdims=True)
+    moved = COSINE * units + np.sqrt(1 - COSINE ** 2) * aside / np.maximum(lengths, 1e-300)
+    apart = lengths[:, 0] > 1e-6
+    count = len(pivots)
+    while apart.any() and count > NEAREST:
+        one, two = (describe(x[apart], pivots[:count]) for x in (units, moved))
+        same = one[:, :, None] == two[:, None, :]
+        if (same[:, 0].any(axis=1) & (same.sum(axis=(1, 2)) >= SHARED)).mean() >= FOUND:
+            break
+        count = max(NEAREST, count // 2)
+    return count
+
+
 def described(vectors: DataFrame) -> DataFrame:
     """Add ``pivots``, the numbers of each vector's nearest pivots.
 
@@ -77,17 +115,19 @@ def described(vectors: DataFrame) -> DataFrame:
     filled up with zeros to theirs.
     """
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLED).select("embedding").toArrow()
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        spread_out(sample.column("embedding").to_pylist()))
+    units = [_matrix(sample.column("embedding").slice(k, 1).combine_chunks())[0] for k in range(len(sample))]
+    pivots = spread_out(units)
+    counts = {size: pivots_to_use(np.array([unit for unit in units if len(unit) == size]), fitted(pivots, size))
+              for size in {len(unit) for unit in units}}
+    shared = vectors.sparkSession.sparkContext.broadcast((pivots, counts))
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column(2).offsets.to_numpy())
             for size in np.unique(sizes):
                 mine = batch.filter(pa.array(sizes == size))
-                pivots = np.array([np.resize(np.append(row, np.zeros(size)), size) for row in shared.value])
-                found = describe(_matrix(mine.column(2)), pivots / np.maximum(
-                    np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300))
+                pivots, counts = shared.value
+                found = describe(_matrix(mine.column(2)), fitted(pivots[:counts.get(size)], size))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32()),
                     pa.array(found.ravel(), pa.int32()))
@@ -112,7 +152,8 @@ def _link_block(filed: tuple, asked: tuple) -> tuple[np.ndarray, np.ndarray, np.
     own, own_units, own_bits = asked
     shared = sum(np.bitwise_count(own_bits[:, None, k] & bits[None, :, k]).astype(np.int16)
                  for k in range(bits.shape[1]))
-    links = (shared >= SHARED) & (own[:, None] != ids[None, :])
+    # Vectors that all pivots describe share them all, however few there are.
+    links = (shared >= min(SHARED, np.bitwise_count(bits[0]).sum())) & (own[:, None] != ids[None, :])
     if links.any():
         links &= own_units @ units.T >= COSINE
     rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))

@@ -66,6 +66,29 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (*range(400, 405), 500))
 
 
+def links_found_and_expected(spark, vectors):
+    """Number of links of each vector, by the index and by brute force."""
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in embedding_dedup.embedding_classes(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.array([got[i] for i in range(len(rows))]), (units @ units.T >= 0.98).sum(axis=1) - 1
+
+
+def test_two_equal_embeddings_are_linked(spark):
+    found, expected = links_found_and_expected(spark, np.array([[1.0, 2.0, 3.0]] * 2))
+    assert found.tolist() == expected.tolist() == [1, 1]
+
+
+def test_embedding_links_in_a_narrow_cone_equal_brute_force(spark):
+    random = np.random.default_rng(6)
+    cone = random.normal(size=(600, 64)) / 8 + 3 * np.eye(64)[0]
+    copies = cone[:300] + random.normal(0, 0.05, (300, 64))
+    found, expected = links_found_and_expected(spark, np.vstack([cone, copies]))
+    assert expected.sum() >= 600 and (found <= expected).all()
+    assert found.sum() >= 0.99 * expected.sum()
+
+
 def test_archive_round_trip_with_revisits(spark, scratch):
     page = "<p>made up é</p>" * 100
     pages = [(1, "http://a", page), (2, None, page), (3, "http://c", None), (4, "http://d\r\nX: 1", "short"),
