@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import stored
 from shoplens.sources.tables import read_table
 
-# Shorter lines, such as headings and list marks, are never copies.
+# Shorter lines, such as headings and list marks, are copies only of equal lines: one edit can make
+# another word of them.
 MIN_LINE_CHARS = 20
 
 
@@ -42,8 +43,9 @@ def _half_keys(line: Column) -> list[Column]:
 
 
 def _with_near_key(lines: DataFrame) -> DataFrame:
-    """Of distinct lines, those that share half of their text with a line of about equal length."""
-    keys = lines.select("hash", F.explode(F.array("key_0", "key_1", "key_2", "key_3")).alias("key"))
+    """Of distinct lines with keys, those that share half of their text with a line of about equal length."""
+    keys = lines.where("key_0 is not null").select(
+        "hash", F.explode(F.array("key_0", "key_1", "key_2", "key_3")).alias("key"))
     shared = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where(
         "low != high").select("key")
     return keys.join(shared, "key").select("hash").distinct()
@@ -109,18 +111,21 @@ def without_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: s
 
     A line goes if an equal line, or one at most one edit away, stands earlier
     in the corpus, in order of document id and position. Lines of fewer than
-    ``min_chars`` characters stay. NULL texts stay NULL and have no lines; an
-    empty text has one. Documents with equal ids are versions of one document:
-    a line at the same position in two of them is no copy. Documents without id
-    count as the earliest, and as versions of each other. Other columns pass
-    through, except for existing ones named like the two new ones.
+    ``min_chars`` characters go only if an equal one stands earlier, and stay
+    if they are blank, since they part paragraphs. NULL texts stay NULL and
+    have no lines; an empty text has one. Documents with equal ids are versions
+    of one document: a line at the same position in two of them is no copy.
+    Documents without id count as the earliest, and as versions of each other.
+    Other columns pass through, except for existing ones named like the two new
+    ones.
     """
     named = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     lines = named.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    long_lines = lines.where(F.length("line") >= min_chars).select(
+    is_long = F.length("line") >= min_chars
+    compared = lines.where(is_long | F.col("line").rlike(r"(?U)\S")).select(
         "id", "at", F.xxhash64("line").alias("hash"), _place(F.col("id"), F.col("at")).alias("place"),
-        *(key.alias(f"key_{k}") for k, key in enumerate(_half_keys(F.col("line")))))
-    places = stored(long_lines, "line-places")
+        *(F.when(is_long, key).alias(f"key_{k}") for k, key in enumerate(_half_keys(F.col("line")))))
+    places = stored(compared, "line-places")
     distinct = stored(places.groupBy("hash").agg(
         F.min("place").alias("first"), *(F.min(f"key_{k}").alias(f"key_{k}") for k in range(4))),
         "distinct-lines")

@@ -103,13 +103,21 @@ def test_repeated_lines_equal_brute_force(spark):
     for number, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 20 or not any(one_edit_apart(line, other) for other in seen):
+            near = len(line) >= 20 and any(one_edit_apart(line, other) for other in seen if len(other) >= 20)
+            if not near and (line not in seen or not line.strip()):
                 kept.append(line)
-            seen += [line] if len(line) >= 20 else []
+            seen.append(line)
         assert got[number].text == (None if text is None else "\n".join(kept))
         assert got[number].hash == "own"
 
 
+def test_short_lines_go_only_if_equal_and_not_blank(spark):
+    docs = spark.createDataFrame([(1, "Contents\n\nNotes"), (2, "Contents\n\nNote\n \nNotes\n ")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {1: ("Contents\n\nNotes", 0), 2: ("\nNote\n \n ", 2)}
+
+
 def test_a_document_of_repeated_lines_only_is_dropped(spark):
     line = "one line that is long enough"
     docs = spark.createDataFrame([(1, line, 28), (2, line, 28), (3, f"short\n{line}", 34), (None, None, None)],
