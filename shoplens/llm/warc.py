@@ -139,15 +139,16 @@ def with_originals(pages: DataFrame) -> DataFrame:
     """Add ``refers_to``: the largest page id with an equal payload, or NULL for that page itself.
 
     Only payloads of 1000 bytes or more are shared. Pages without id are never
-    referred to and refer to others where they can.
+    referred to and refer to others where they can. An id can occur with
+    several payloads; each of them is stored.
     """
-    digests = pages.where(F.octet_length("html") >= MIN_SHARED_BYTES).select(
-        "page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
+    digest = F.sha1(F.col("html").cast("binary"))
+    digests = pages.where(F.octet_length("html") >= MIN_SHARED_BYTES).select("page_id", digest.alias("digest"))
     originals = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"),
                                               F.count("*").alias("n")).where("n > 1").drop("n")
     copies = digests.join(originals, "digest").where("page_id < refers_to").select(
-        F.col("page_id").alias("copy_id"), "refers_to").dropDuplicates(["copy_id"])
-    return pages.join(copies, F.col("page_id") == F.col("copy_id"), "left").select(
+        F.col("page_id").alias("copy_id"), "digest", "refers_to").dropDuplicates(["copy_id", "digest"])
+    return pages.join(copies, (F.col("page_id") == F.col("copy_id")) & (digest == F.col("digest")), "left").select(
         "page_id", "url", "html", "refers_to")
 
 

@@ -105,6 +105,16 @@ def test_archive_round_trip_with_revisits(spark, scratch):
         assert got[page_id].record_type == ("revisit" if page_id in (1, 2) else "response")
 
 
+def test_each_payload_of_a_repeated_page_id_is_archived(spark, scratch):
+    one, two = "<p>made up</p>" * 100, "<p>made up later</p>" * 100
+    path = f"{scratch}/archive"
+    warc.write_archive(spark.createDataFrame([(7, "http://a", one), (7, "http://a", two), (9, "http://b", one)],
+                                             "page_id long, url string, html string"), path)
+    got = {(r.page_id, r.payload_digest, r.refers_to) for r in warc.read_archive(spark, path).collect()}
+    first, second = (hashlib.sha1(page.encode()).hexdigest() for page in (one, two))
+    assert got == {(7, first, 9), (7, second, None), (9, first, None)}
+
+
 def test_one_record_is_read_through_the_index():
     writer = warc.BundleWriter()
     records = {f"urn:page:{i}": warc.warc_record(i, "http://a", bytes([65 + i]) * 400_000, None, "2026-01-01T00:00:00Z")
