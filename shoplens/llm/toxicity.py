@@ -228,11 +228,15 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Network:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> pa.Table:
-    """At most ``rows`` labelled texts, chosen by a hash of their ids: columns text and label."""
+    """At most ``rows`` labelled texts, chosen by a hash of their ids: columns text and label.
+
+    Of several texts with one id, the first in alphabetical order counts.
+    """
     known = labels.select(F.col("doc_id"), F.col(label).cast("double").alias("label")).where(
         F.col(label).isin(0, 1)).dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text"))
             .orderBy(F.xxhash64("doc_id"), "text").select("text", "label").toArrow())
 
 

@@ -36,6 +36,13 @@ def test_scores_of_odd_texts_and_missing_labels(spark):
         assert all(0 <= r.score <= 1 for r in scored.collect())
 
 
+def test_a_repeated_id_gives_one_training_text(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "c"), (2, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    sample = toxicity.training_sample(docs, labels, "toxic", 2).to_pylist()
+    assert sorted((r["text"], r["label"]) for r in sample) == [("a", 1.0), ("d", 0.0)]
+
+
 def test_weighted_signatures_agree_as_often_as_sets_are_similar():
     random = np.random.default_rng(1)
     elements = random.integers(0, 2 ** 63, 200).astype(np.uint64)
