@@ -125,7 +125,7 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
     padded = np.zeros((len(signatures), -(-signatures.shape[1] // 16) * 16), np.uint64)
     padded[:, : signatures.shape[1]] = (signatures >> np.uint64(8)) & np.uint64(15)
     shifts = np.arange(16, dtype=np.uint64) * np.uint64(4)
-    return np.bitwise_or.reduce(padded.reshape(len(signatures), -1, 16) << shifts, axis=2)
+    return np.bitwise_or.reduce(padded.reshape(len(signatures), padded.shape[1] // 16, 16) << shifts, axis=2)
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -273,10 +273,18 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, with all its columns."""
-    dropped = near_duplicate_classes(documents).where("not kept").select(
-        F.col("doc_id").alias("_dropped_id")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+    """One row of each class, with all its columns: the one with the smallest id.
+
+    Rows with equal ids and rows without id are told apart by a number of their
+    own. It is stored, as Spark could number the rows anew each time.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    ids = rows.select(F.col("_row").alias("_member"),
+                      F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_order"))
+    kept = (near_duplicate_classes(rows, "_row").join(ids, F.col("_row") == F.col("_member"))
+            .groupBy("class_id").agg(F.min("_order").alias("_order")).select("_order._row"))
+    dropped = stored(rows.select("_row").join(kept, "_row", "left_anti"), "dropped-documents")
+    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
 
 
 def run_near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,6 +152,14 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    one, two = ("made up words of one text " * 3, "some other words that are made up " * 3)
+    rows = [(2, one), (1, one), (1, one), (None, one), (1, two), (None, two), (None, None)]
+    kept = near_dedup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in [(1, one), (1, two), (None, None)])
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [f"text {i % 700} " * (1 + i % 9) for i in range(2000)] + ["copy " * 40] * 900 + ODD_TEXTS
     rows = sharding.assign_shards(table(spark, texts), 6).collect()
