@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import linked_groups
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import columns_of, free_name, stored
 from shoplens.llm.words import Words, hashed_words, mix, text_blocks, word_runs
 from shoplens.sources.tables import read_table
 
@@ -30,9 +30,9 @@ SHINGLE_WORDS = 5
 SIMILAR = (4, 5)
 BANDS = 20
 BAND_ROWS = 5
-# Of 100 coordinates, texts at that similarity differ in 19 on average and hardly ever in more
-# than this.
-MOST_DIFFERING = 35
+# Of 100 coordinates, texts at that similarity differ in 19 on average, and in more than this once in
+# 10 ** 12 pairs. Unrelated texts differ in 94.
+MOST_DIFFERING = 50
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Chances that a strip cell of area 1 receives at most 0, 1, 2, ... darts.
 _AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
@@ -278,13 +278,15 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     Rows with equal ids and rows without id are told apart by a number of their
     own. It is stored, as Spark could number the rows anew each time.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    ids = rows.select(F.col("_row").alias("_member"),
-                      F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_order"))
-    kept = (near_duplicate_classes(rows, "_row").join(ids, F.col("_row") == F.col("_member"))
-            .groupBy("class_id").agg(F.min("_order").alias("_order")).select("_order._row"))
-    dropped = stored(rows.select("_row").join(kept, "_row", "left_anti"), "dropped-documents")
-    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
+    row = free_name(documents, "row")
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    ids = rows.select(F.col(row).alias("member"),
+                      F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row")).alias("place"))
+    classes = near_duplicate_classes(rows.select(F.col(row).alias("member"), "text"), "member")
+    kept = classes.join(ids, "member").groupBy("class_id").agg(F.min("place").alias("place")).select(
+        F.col("place.row").alias(row))
+    dropped = stored(rows.select(row).join(kept, row, "left_anti"), "dropped-documents")
+    return rows.join(dropped, row, "left_anti").select(columns_of(documents))
 
 
 def run_near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
