@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import columns_of, free_name, stored
 from shoplens.sources.tables import read_table
 
-# Shorter lines, such as headings and list marks, are copies only of equal lines: one edit can make
-# another word of them.
+# For texts that go on to training: shorter lines, such as headings and list marks, are copies only of
+# equal lines, since one edit can make another word of them.
 MIN_LINE_CHARS = 20
 
 
@@ -106,13 +106,13 @@ def _near_copies(lines: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                           min_chars: int = MIN_LINE_CHARS) -> DataFrame:
+                           min_chars: int = 1) -> DataFrame:
     """Documents with repeated lines taken out of ``text``, and ``n_lines`` and ``n_removed``.
 
     A line goes if an equal line, or one at most one edit away, stands earlier
     in the corpus, in order of document id and position. Lines of fewer than
-    ``min_chars`` characters go only if an equal one stands earlier, and stay
-    if they are blank, since they part paragraphs. NULL texts stay NULL and
+    ``min_chars`` characters go only if an equal one stands earlier. Blank lines
+    part paragraphs: they are never compared, and stay. NULL texts stay NULL and
     have no lines; an empty text has one. Documents with equal ids are versions
     of one document: a line at the same position in two of them is no copy.
     Documents without id count as the earliest, and as versions of each other.
@@ -122,7 +122,7 @@ def without_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: s
     named = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     lines = named.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     is_long = F.length("line") >= min_chars
-    compared = lines.where(is_long | F.col("line").rlike(r"(?U)\S")).select(
+    compared = lines.where(F.col("line").rlike(r"(?U)\S")).select(
         "id", "at", F.xxhash64("line").alias("hash"), _place(F.col("id"), F.col("at")).alias("place"),
         *(F.when(is_long, key).alias(f"key_{k}") for k, key in enumerate(_half_keys(F.col("line")))))
     places = stored(compared, "line-places")
@@ -142,19 +142,20 @@ def without_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: s
     near = stored(_near_copies(suspect_lines), "near-lines").withColumn("near", F.lit(True))
 
     decided = distinct.select("hash", "first").join(near, "hash", "left")
-    removed = places.join(decided, "hash").where("near or place != first").select(
-        F.col("id").alias("changed"), "at").distinct()
-    changes = removed.groupBy("changed").agg(F.sort_array(F.collect_list("at")).alias("gone")).select(
-        "changed", F.size("gone").alias("removed"), _marks("gone").alias("marks"))
-    kept = F.array_join(F.zip_with(F.split(text, "\n"), F.split("marks", ""),
+    removed = places.join(decided, "hash").where("near or place != first").select("id", "at").distinct()
+    change = free_name(documents, "change")
+    changes = removed.groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("gone")).select(
+        F.struct("id", F.size("gone").alias("removed"), _marks("gone").alias("marks")).alias(change))
+    of_change = lambda field: F.col(change)[field]
+    kept = F.array_join(F.zip_with(F.split(text, "\n"), F.split(of_change("marks"), ""),
                                    lambda line, mark: F.when(mark == "0", None).otherwise(line)), "\n")
-    columns = [c for c in documents.columns if c.lower() not in ("n_lines", "n_removed")]
-    return (documents.join(changes, F.col(doc_id).eqNullSafe(F.col("changed")), "left").select(
-        *(F.when(F.col("marks").isNull(), F.col(text)).otherwise(kept).alias(c) if c == text
-          else documents[c] for c in columns),
+    names = [name for name in documents.columns if name.lower() not in ("n_lines", "n_removed")]
+    return documents.join(changes, F.col(doc_id).eqNullSafe(of_change("id")), "left").select(
+        *(F.when(of_change("marks").isNull(), column).otherwise(kept).alias(name) if name == text else column
+          for name, column in zip(names, columns_of(documents, ["n_lines", "n_removed"]))),
         F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(F.col(text).isNull(), 0).otherwise(F.coalesce("removed", F.lit(0))).cast("long")
-        .alias("n_removed")))
+        F.when(F.col(text).isNull(), 0).otherwise(F.coalesce(of_change("removed"), F.lit(0))).cast("long")
+        .alias("n_removed"))
 
 
 def _marks(gone: str) -> Column:
@@ -169,11 +170,11 @@ def deduplicated_documents(documents: DataFrame) -> DataFrame:
     A document of which every line went is gone as well. ``n_chars`` follows
     the text where it exists.
     """
-    left = without_repeated_lines(documents).where("n_removed = 0 or n_removed < n_lines")
+    left = without_repeated_lines(documents, min_chars=MIN_LINE_CHARS).where("n_removed = 0 or n_removed < n_lines")
     if "n_chars" in documents.columns:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text"))
                                .otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType))
-    return left.select(documents.columns)
+    return left.select(columns_of(documents))
 
 
 def run_remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from shoplens.llm import bpe, decontamination, line_dedup, near_dedup, sharding, token_counts
+from shoplens.llm import bpe, decontamination, line_dedup, near_dedup, quality, sharding, token_counts, toxicity
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ODD_TEXTS = [None, "", " ", "\n\n", "a   b", "x \0 y", "é" * 3000, "▁a  ▁b", "<s>it's</s>", "👍 ok\r\n\tz ",
@@ -96,15 +96,19 @@ def one_edit_apart(one, two):
     return one[at + (len(one) == len(two)):] == two[at + 1:]
 
 
-def test_repeated_lines_equal_brute_force(spark):
-    texts = random_texts(4, 80) + ODD_TEXTS
-    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(table(spark, texts)).collect()}
+@pytest.mark.parametrize("min_chars", [1, 20])
+def test_repeated_lines_equal_brute_force(spark, min_chars):
+    texts = random_texts(4, 80) + ODD_TEXTS + ["a\nbc\nb\nbcd\nxyz"]
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(table(spark, texts), min_chars=min_chars).collect()}
     seen = []
     for number, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            near = len(line) >= 20 and any(one_edit_apart(line, other) for other in seen if len(other) >= 20)
-            if not near and (line not in seen or not line.strip()):
+            compared = [other for other in seen if min(len(line), len(other)) >= min_chars]
+            if not line.strip():
+                kept.append(line)
+                continue
+            if line not in seen and not any(one_edit_apart(line, other) for other in compared):
                 kept.append(line)
             seen.append(line)
         assert got[number].text == (None if text is None else "\n".join(kept))
@@ -114,7 +118,8 @@ def test_repeated_lines_equal_brute_force(spark):
 def test_short_lines_go_only_if_equal_and_not_blank(spark):
     docs = spark.createDataFrame([(1, "Contents\n\nNotes"), (2, "Contents\n\nNote\n \nNotes\n ")],
                                  "doc_id long, text string")
-    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
+    lines = line_dedup.without_repeated_lines(docs, min_chars=line_dedup.MIN_LINE_CHARS)
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.collect()}
     assert got == {1: ("Contents\n\nNotes", 0), 2: ("\nNote\n \n ", 2)}
 
 
@@ -169,10 +174,11 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
         sizes[row.shard] += row.size
         slots[row.shard].append(row.slot)
         homes[texts[row.doc_id]].add(row.shard)
-    largest = 900 * 208
-    rest = [size for size in sizes.values() if size < largest]
+    alone = homes["copy " * 40].pop()  # 900 copies of one text are more than an even share
+    homes["copy " * 40].add(alone)
+    rest = [size for shard, size in sizes.items() if shard != alone]
     assert len(rows) == len(texts) and set(sizes) == set(range(6))
-    assert max(rest) - min(rest) < 0.02 * max(rest) or max(rest) < largest
+    assert max(rest) - min(rest) < 0.02 * max(rest)
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
     assert all(len(found) == 1 for found in homes.values())
 
@@ -198,3 +204,15 @@ def test_repeated_rows_are_versions_of_one_document(spark):
                                  "doc_id long, text string")
     assert [r.n_removed for r in line_dedup.without_repeated_lines(rows).collect()] == [0, 0]
     assert {r.class_id for r in near_dedup.near_duplicate_classes(rows).collect()} == {1}
+
+
+def test_other_columns_may_have_any_name(spark):
+    """Names with a dot, and names that the operators use inside."""
+    names = ["doc_id", "text", "a.b", "removed", "marks", "changed", "change", "row", "_row", "id", "label", "order"]
+    rows = [(1, "a line that is long enough", *names[2:]), (2, "a line that is long enough\nnew", *names[2:])]
+    docs = spark.createDataFrame(rows, names)
+    labels = spark.createDataFrame([(1, 1, 1), (2, 0, 0)], "doc_id long, toxic int, quality int")
+    for found in (line_dedup.deduplicated_documents(docs), near_dedup.without_near_duplicates(docs),
+                  toxicity.with_toxicity(docs, labels), quality.with_quality(docs, labels, docs)):
+        assert found.columns[:len(names)] == names
+        assert all(row[2:len(names)] == tuple(names[2:]) for row in found.collect())
