@@ -125,9 +125,9 @@ def build_manifest(rows: DataFrame, leaf: str, source: str, order: Sequence[str]
     leaves = stored(placed.drop("_line", "tree").join(
         numbers.select("name", "tree"), F.col(source).eqNullSafe(F.col("name"))).drop("name"), "leaves")
     sources = build_trees(leaves.withColumn("digest", F.col(leaf)))
-    tops = stored(sources.tops, "source-roots")
-    above = build_trees(tops.select("tree", "digest").join(numbers, "tree").select(
-        F.lit(0).cast("long").alias("tree"), F.col("tree").alias("rank"), F.col("trees").alias("size"), "digest"))
+    tops = stored(sources.tops.withColumn("parent", F.lit(0).cast("long")), "source-roots")
+    above = build_trees(tops.select("tree", "parent", "digest").join(numbers, "tree").select(
+        F.col("parent").alias("tree"), F.col("tree").alias("rank"), F.col("trees").alias("size"), "digest"))
     root = above.tops.first()
     return Manifest(leaves, Tree(sources.segments, tops), above, root and root.digest)
 
@@ -203,7 +203,7 @@ def proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
     ``top`` is the root of the leaf's source.
     """
     nothing = F.array().cast(PROOF).alias("proof")
-    wanted = manifest.sources.tops.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("rank"),
+    wanted = manifest.sources.tops.select(F.col("parent").alias("tree"), F.col("tree").alias("rank"),
                                           "size", "digest")
     above = descend(manifest.above, manifest.above.tops.select("*", nothing), wanted)
     starts = stored(above.select(F.col("rank").alias("tree"), "size", "digest", "proof"), "source-proofs")

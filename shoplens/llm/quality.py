@@ -16,16 +16,15 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.toxicity import learnable, training_sample
-from shoplens.llm.words import NOT_BLANK, TextBlock, hashed_words, text_blocks, word_runs
+from shoplens.llm.storage import columns_of
+from shoplens.llm.training import (TRAINING_ROWS, chosen_ids, fitted, labelled_texts, learnable, texts_of,
+                                    with_scores)
+from shoplens.llm.words import NOT_BLANK, TextBlock, hashed_words, word_runs
 from shoplens.sources.tables import read_table
 
-# The documents used for training, at most, of each kind.
-TRAINING_ROWS = 8000
 HIDDEN = 16
 STEPS = 1500
 BATCH = 256
@@ -82,10 +81,6 @@ def style_features(block: TextBlock) -> np.ndarray:
         _distinct_share(runs, word_owner[: len(runs)], count)])
 
 
-def all_features(texts: pa.Array) -> np.ndarray:
-    return np.concatenate([style_features(block) for block in text_blocks(texts)])
-
-
 def _raw(model: Model, features: np.ndarray) -> np.ndarray:
     hidden = np.tanh(((features - model.mean) / model.scale) @ model.hidden[:-1] + model.hidden[-1])
     return hidden @ model.output[:-1] + model.output[-1]
@@ -149,38 +144,33 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(min(ratios), 0.05, 0.98))
 
 
+def fit_sample(sample: Iterator[tuple[TextBlock, np.ndarray]]) -> Model | None:
+    """Fit on good texts (label 1) and unlabelled ones (0); None if there are fewer than two of a kind."""
+    found = [(style_features(block), kind) for block, kind in sample]
+    features = np.concatenate([np.zeros((0, N_KINDS + 4)), *(rows for rows, _ in found)])
+    good = np.concatenate([np.zeros(0), *(kind for _, kind in found)]) == 1
+    if good.sum() < 2 or (~good).sum() < 2:
+        return None
+    return fit(features[good], features[~good], estimate_prior(features[good], features[~good]))
+
+
 def with_quality(documents: DataFrame, labels: DataFrame, unlabelled: DataFrame,
                  rows: int = TRAINING_ROWS) -> DataFrame:
     """Add ``score``, the probability that a text is good, and ``predicted``.
 
     Only labels of 1 in ``labels`` (doc_id, quality) are used. ``unlabelled``
-    (doc_id, text) has texts as they come, of which at most ``rows`` are used. Scores depend on the text alone;
-    NULL reads as an empty text. Without good or unlabelled texts every score
+    (doc_id, text) has texts as they come, of which at most ``rows`` are used, one for each id.
+    Scores depend on the text alone; NULL reads as an empty text. Without good or unlabelled texts every score
     is 0.5. Existing columns named like the new ones are replaced.
     """
-    kept = [c for c in documents.columns if c.lower() not in ("score", "predicted")]
-    good = training_sample(documents, labels.where("quality = 1"), "quality", rows).column("text")
+    good = labelled_texts(documents, labels.where("quality = 1"), "quality", rows)
     # Ids are chosen first, so that no task gathers texts that aren't used.
-    chosen = unlabelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    mixed = (unlabelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .orderBy(F.xxhash64("doc_id"), "text").limit(rows).toArrow().column("text"))
-    if len(good) < 2 or len(mixed) < 2:
-        return documents.select(*(documents[c] for c in kept), F.lit(0.5).alias("score"),
-                                F.lit(1).alias("predicted"))
-    known, rest = all_features(good.combine_chunks()), all_features(mixed.combine_chunks())
-    shared = documents.sparkSession.sparkContext.broadcast(fit(known, rest, estimate_prior(known, rest)))
-    schema = documents.select(*(documents[c] for c in kept), F.lit(0.0).alias("score")).schema
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text"))
-            found = [scores(shared.value, style_features(block)) for block in text_blocks(texts)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(batch.schema.get_field_index(name)) for name in kept),
-                 pa.array(np.concatenate(found or [np.zeros(0)]), pa.float64())],
-                names=[*kept, "score"])
-
-    return documents.mapInArrow(score, schema).withColumn(
+    mixed = chosen_ids(unlabelled.select("doc_id", F.lit(0.0).alias("label")).distinct(), rows)
+    model = fitted(good.union(texts_of(unlabelled, mixed)), fit_sample)
+    if model is None:
+        others = documents.select(*columns_of(documents, ["score", "predicted"]))
+        return others.withColumns({"score": F.lit(0.5), "predicted": F.lit(1)})
+    return with_scores(documents, lambda: lambda block: scores(model, style_features(block))).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -1,8 +1,11 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and columns whatever their names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.session import new_work_dir
 
@@ -18,3 +21,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_work_dir(spark, name)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def columns_of(df: DataFrame, but: Sequence[str] = ()) -> list[Column]:
+    """All columns of ``df`` except some names, without regard to case. Names may hold dots."""
+    left_out = {name.lower() for name in but}
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns if name.lower() not in left_out]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

@@ -10,15 +10,17 @@ threshold is fitted for each language, which is told from function words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import LOWER, TextBlock, Words, hashed_words, mix, text_blocks
+from shoplens.llm.storage import columns_of
+from shoplens.llm.training import TRAINING_ROWS, fitted, labelled_texts, learnable, with_scores
+from shoplens.llm.words import LOWER, TextBlock, Words, hashed_words, mix
 from shoplens.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -27,8 +29,6 @@ DIMENSIONS = 12
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 THRESHOLD = 0.3
-# The labelled documents used for training, at most.
-TRAINING_ROWS = 8000
 EPOCHS = 5
 # How fast embeddings learn, against the other weights; slower ones remember fewer rare words.
 EMBEDDING_RATE = 0.1
@@ -88,9 +88,13 @@ def _responses(parts: np.ndarray, first: int, width: int) -> np.ndarray:
     return sum((parts[k: k + count, first + k] for k in range(1, width)), parts[:count, first])
 
 
-def pooled(network: Network, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Largest response of every filter in every row, 0 at least."""
-    tables = np.tensordot(network.embeddings, network.filters, 1).astype(np.float32)
+def word_responses(network: Network) -> np.ndarray:
+    """What each embedding row adds to each filter, for each place in its window."""
+    return np.tensordot(network.embeddings.astype(np.float32), network.filters.astype(np.float32), 1)
+
+
+def pooled(network: Network, tables: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Largest response of every filter in every row, 0 at least. ``tables`` has the word responses."""
     best = np.zeros((len(rows) - 1, len(WIDTHS), FILTERS), np.float32)
     first = 0
     sizes = np.diff(rows)
@@ -115,11 +119,11 @@ def _logit(score: np.ndarray) -> np.ndarray:
     return np.log(score) - np.log1p(-score)
 
 
-def scores(network: Network, block: TextBlock, languages: np.ndarray) -> np.ndarray:
+def scores(network: Network, tables: np.ndarray, languages: np.ndarray, block: TextBlock) -> np.ndarray:
     """Score per row, moved so that each language's threshold becomes THRESHOLD."""
     words = hashed_words(block)
     ids = buckets(block, words)
-    features = pooled(network, ids, words.rows)
+    features = pooled(network, tables, ids, words.rows)
     raw = features @ network.output[:-1] + network.output[-1]
     own = network.thresholds[guess_languages(ids, words.rows, languages)]
     return 1 / (1 + np.exp(-np.clip(raw - _logit(own) + _logit(np.float64(THRESHOLD)), -30, 30)))
@@ -202,22 +206,28 @@ def best_threshold(raw: np.ndarray, labels: np.ndarray) -> float:
     return float(np.clip((raw[order[last]] + below) / 2, 0.01, 0.99))
 
 
-def fit(texts: pa.Array, labels: np.ndarray) -> Network:
-    """Train on four fifths of the texts and fit each language's threshold on the rest."""
+def fit(sample: Iterator[tuple[TextBlock, np.ndarray]]) -> Network | None:
+    """Train on four fifths of the texts and fit each language's threshold on the rest.
+
+    None if the labels aren't of both kinds.
+    """
     documents: list[np.ndarray] = []
-    languages: list[np.ndarray] = []
+    languages, truths = [np.zeros(0, np.int64)], [np.zeros(0)]
     table = _language_table()
-    for block in text_blocks(texts):
+    for block, truth in sample:
         words = hashed_words(block)
         ids = buckets(block, words)
         languages.append(guess_languages(ids, words.rows, table))
-        documents += np.split(ids, words.rows[1:-1])
-    language = np.concatenate(languages)
+        truths.append(truth)
+        documents += np.split(ids.astype(np.int32), words.rows[1:-1])
+    language, labels = np.concatenate(languages), np.concatenate(truths)
+    if len(np.unique(labels)) < 2:
+        return None
     rest = np.arange(len(documents)) % 5 == 0
     network = train([d for d, out in zip(documents, rest) if not out], labels[~rest])
     held = [d for d, out in zip(documents, rest) if out]
     rows = np.cumsum([0, *map(len, held)])
-    features = pooled(network, np.concatenate(held), rows)
+    features = pooled(network, word_responses(network), np.concatenate(held), rows)
     raw = 1 / (1 + np.exp(-np.clip(features @ network.output[:-1] + network.output[-1], -30, 30)))
     network.thresholds[:] = best_threshold(raw, labels[rest]) if labels[rest].any() else THRESHOLD
     for number in range(len(FUNCTION_WORDS)):
@@ -227,19 +237,6 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Network:
     return network
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> pa.Table:
-    """At most ``rows`` labelled texts, chosen by a hash of their ids: columns text and label.
-
-    Of several texts with one id, the first in alphabetical order counts.
-    """
-    known = labels.select(F.col("doc_id"), F.col(label).cast("double").alias("label")).where(
-        F.col(label).isin(0, 1)).dropDuplicates(["doc_id"])
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "text").select("text", "label").toArrow())
-
-
 def with_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame | None = None,
                   rows: int = TRAINING_ROWS) -> DataFrame:
     """Add ``score``, the probability that a text is toxic, and ``predicted``.
@@ -250,33 +247,16 @@ def with_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame | N
     Labels other than 0 and 1 are left out; without labels of both kinds every
     score is 0. Existing columns named like the new ones are replaced.
     """
-    sample = training_sample(corpus or documents, labels, "toxic", rows)
-    truth = sample.column("label").to_numpy()
-    kept = [c for c in documents.columns if c.lower() not in ("score", "predicted")]
-    if len(set(truth)) < 2:
-        return documents.select(*(documents[c] for c in kept), F.lit(0.0).alias("score"),
-                                F.lit(0).alias("predicted"))
-    network = fit(sample.column("text").combine_chunks(), truth)
+    network = fitted(labelled_texts(corpus or documents, labels, "toxic", rows), fit)
+    if network is None:
+        others = documents.select(*columns_of(documents, ["score", "predicted"]))
+        return others.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
     shared = documents.sparkSession.sparkContext.broadcast(network)
-    schema = documents.select(*(documents[c] for c in kept), F.lit(0.0).alias("score")).schema
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _language_table()
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text"))
-            found = [scores(shared.value, block, table) for block in text_blocks(texts)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(batch.schema.get_field_index(name)) for name in kept),
-                 pa.array(np.concatenate(found or [np.zeros(0)]), pa.float64())],
-                names=[*kept, "score"])
-
-    return documents.mapInArrow(score, schema).withColumn(
-        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
+    def scorer() -> Callable[[TextBlock], np.ndarray]:
+        return partial(scores, shared.value, word_responses(shared.value), _language_table())
 
-def learnable(labels: DataFrame, folds: int, held_out: int) -> DataFrame:
-    """Labels of the rows that may be learned from; the fold follows from the document id."""
-    return labels.where(F.crc32(F.col("doc_id").cast("string")) % folds != held_out)
+    return with_scores(documents, scorer).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def run_score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

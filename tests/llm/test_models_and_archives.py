@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from shoplens.llm import embedding_dedup, near_dedup, quality, toxicity, warc
+from shoplens.llm import embedding_dedup, near_dedup, quality, toxicity, training, warc
 from tests.conftest import tables_root
 
 
@@ -39,8 +39,8 @@ def test_scores_of_odd_texts_and_missing_labels(spark):
 def test_a_repeated_id_gives_one_training_text(spark):
     docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "c"), (2, "d")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
-    sample = toxicity.training_sample(docs, labels, "toxic", 2).to_pylist()
-    assert sorted((r["text"], r["label"]) for r in sample) == [("a", 1.0), ("d", 0.0)]
+    sample = training.labelled_texts(docs, labels, "toxic", 2).collect()
+    assert sorted((r.text, r.label) for r in sample) == [("a", 1.0), ("d", 0.0)]
 
 
 def test_weighted_signatures_agree_as_often_as_sets_are_similar():
