@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import bpe, decontamination, line_dedup, near_dedup, toxicity
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import columns_of, stored
+from shoplens.llm.training import learnable
 from shoplens.sources.tables import read_table
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, doesn't reject."""
-    labels = toxicity.learnable(read_table(spark, sf_dir, "labels"), 4, 2)
-    return toxicity.with_toxicity(docs, labels).where("predicted = 0").select(docs.columns)
+    labels = learnable(read_table(spark, sf_dir, "labels"), 4, 2)
+    return toxicity.with_toxicity(docs, labels).where("predicted = 0").select(columns_of(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
