@@ -73,11 +73,6 @@ def with_expiry(flagged: DataFrame, now: Column | None = None,
     return flagged.withColumn("expires_on", F.unix_seconds(clock) + F.lit(ttl_seconds))
 
 
-def distinct_ips(events: DataFrame) -> DataFrame:
-    """Distinct IPs of a batch of events (NULL included once)."""
-    return events.select("user_ip").distinct()
-
-
 def distinct_ips_per_day(views: DataFrame) -> DataFrame:
     """Exact distinct IPs and views per UTC day."""
     return (views.where(F.col("timestamp").isNotNull())

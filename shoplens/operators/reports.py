@@ -58,6 +58,22 @@ def ratings_by_category(reviews: DataFrame, items: DataFrame) -> DataFrame:
                  F.avg(F.col("review_stars").cast("double")).alias("average_rating")))
 
 
+def traffic_totals(views: DataFrame) -> DataFrame:
+    """Views and viewers per day and device type, per day, per device type and overall.
+
+    ``level`` tells subtotals from groups whose day or device type is NULL. Views
+    are counted per IP first, so the four levels are made from far fewer rows.
+    """
+    per_ip = views.groupBy(utc_day("timestamp").alias("day"), "device_type", "user_ip").agg(
+        F.count("*").alias("n"))
+    level = (F.when(F.grouping("day") + F.grouping("device_type") == 0, "day_device")
+             .when(F.grouping("day") == 0, "day").when(F.grouping("device_type") == 0, "device")
+             .otherwise("total"))
+    return per_ip.cube("day", "device_type").agg(
+        level.alias("level"), F.sum("n").alias("views_count"), F.count_distinct("user_ip").alias("viewers_count")
+    ).select("level", "day", "device_type", "views_count", "viewers_count")
+
+
 def device_share_by_day(views: DataFrame) -> DataFrame:
     """Per UTC day: percent of the day's views per device type.
 

@@ -8,11 +8,17 @@ suite checks the Spark plans against them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import abuse, catalog, heavy_hitters, ranking, reports, visits
+from shoplens.operators import (abuse, also_viewed, bursts, catalog, facts, heavy_hitters, ranking, reports,
+                                visitors, visits)
+from shoplens.session import new_work_dir
 from shoplens.sources import tables
 
+FIRST_DAY, LAST_DAY = dt.date(2026, 3, 1), dt.date(2026, 3, 28)
+
 
 def run_ip_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per IP over all views: views and first and last second seen."""
@@ -294,3 +300,119 @@ SELECT user_ip, device_id, min("timestamp") AS session_start, max("timestamp") A
        count(*) AS views_count, count(DISTINCT item_id) AS items_count
 FROM s GROUP BY user_ip, device_id, visit
 """
+
+
+def run_also_viewed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every item the ten others that most of its viewers also viewed."""
+    return also_viewed.also_viewed_items(tables.view_events(spark, tables_dir))
+
+
+ALSO_VIEWED_ITEMS_SQL = """
+WITH seen AS (SELECT DISTINCT user_ip, item_id FROM view_events
+              WHERE user_ip IS NOT NULL AND item_id IS NOT NULL),
+counts AS (SELECT a.item_id, b.item_id AS also_viewed_id, count(*) AS viewers_count
+           FROM seen a JOIN seen b ON a.user_ip = b.user_ip AND a.item_id <> b.item_id GROUP BY 1, 2),
+ranked AS (SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id
+                    ORDER BY viewers_count DESC, also_viewed_id) AS INTEGER) AS rank,
+                  also_viewed_id, viewers_count FROM counts)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+
+def run_item_day_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily item table: all days counted, stored by day and read back."""
+    table = f"{new_work_dir(spark, 'item-days')}/table"
+    counted = facts.item_day_facts(tables.view_events(spark, tables_dir), tables.review_events(spark, tables_dir),
+                                   tables.catalog_items(spark, tables_dir))
+    facts.save_item_days(counted, table)
+    return facts.read_item_days(spark, table)
+
+
+_DAY_SQL = """DATE '1970-01-01' + CAST(epoch_us("timestamp") // 86400000000 AS INTEGER)"""
+
+ITEM_DAY_FACTS_SQL = f"""
+WITH v AS (SELECT {_DAY_SQL} AS day, item_id, count(*) AS views_count, count(DISTINCT user_ip) AS viewers_count
+           FROM view_events WHERE "timestamp" IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT {_DAY_SQL} AS day, item_id, count(*) AS reviews_count, avg(review_stars) AS average_rating
+      FROM review_events WHERE "timestamp" IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT DISTINCT item_id, title, category FROM catalog_items)
+SELECT day, item_id, title, category, coalesce(views_count, 0) AS views_count,
+       coalesce(viewers_count, 0) AS viewers_count, coalesce(reviews_count, 0) AS reviews_count, average_rating
+FROM v FULL JOIN r USING (day, item_id) LEFT JOIN c USING (item_id)
+"""
+
+
+def run_burst_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IPs with five or more views within any one second."""
+    return bursts.burst_ips(tables.view_events(spark, tables_dir))
+
+
+BURST_IPS_SQL = """
+WITH counted AS (
+  SELECT user_ip, "timestamp", count(*) OVER (PARTITION BY user_ip ORDER BY epoch_us("timestamp")
+           RANGE BETWEEN CURRENT ROW AND 999999 FOLLOWING) AS n
+  FROM view_events WHERE user_ip IS NOT NULL AND "timestamp" IS NOT NULL),
+peaks AS (SELECT *, max(n) OVER (PARTITION BY user_ip) AS peak FROM counted)
+SELECT user_ip, min("timestamp") AS peak_start, max(peak) AS peak_views
+FROM peaks WHERE n = peak GROUP BY user_ip HAVING max(peak) >= 5
+"""
+
+
+def run_item_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes in which far more visitors than usual view an item."""
+    return bursts.item_surges(tables.view_events(spark, tables_dir))
+
+
+ITEM_SURGES_SQL = """
+WITH counts AS (
+  SELECT item_id, epoch_us("timestamp") // 60000000 AS minute, count(DISTINCT user_ip) AS viewers_count
+  FROM view_events WHERE user_ip IS NOT NULL AND item_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2),
+many AS (SELECT * FROM counts WHERE viewers_count >= 10),
+before AS (
+  SELECT m.item_id, m.minute, m.viewers_count, coalesce(c.viewers_count, 0) AS earlier
+  FROM (SELECT *, unnest(range(1, 61)) AS ago FROM many) m
+  LEFT JOIN counts c ON c.item_id = m.item_id AND c.minute = m.minute - m.ago)
+SELECT item_id, to_timestamp(minute * 60) AS minute_start, viewers_count, median(earlier) AS usual_viewers
+FROM before GROUP BY item_id, minute, viewers_count HAVING viewers_count > 5 * median(earlier)
+"""
+
+
+def run_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and viewers per day and device type, with subtotals and the total."""
+    return reports.traffic_totals(tables.view_events(spark, tables_dir))
+
+
+TRAFFIC_TOTALS_SQL = f"""
+WITH v AS (SELECT {_DAY_SQL} AS day, device_type, user_ip FROM view_events)
+SELECT CASE GROUPING(day, device_type) WHEN 0 THEN 'day_device' WHEN 1 THEN 'day' WHEN 2 THEN 'device'
+       ELSE 'total' END AS level, day, device_type, count(*) AS views_count, count(DISTINCT user_ip) AS viewers_count
+FROM v GROUP BY CUBE (day, device_type) HAVING count(*) > 0
+"""
+
+
+def run_visitors_by_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many visitors came in each range of days, from one stored sketch a day."""
+    table = f"{new_work_dir(spark, 'visitor-days')}/table"
+    visitors.save_visitor_summaries(tables.view_events(spark, tables_dir), table, FIRST_DAY, LAST_DAY)
+    return visitors.visitors_by_range(spark, table, FIRST_DAY, LAST_DAY)
+
+
+def run_visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the visitors first seen on each day come back later, and how many days later."""
+    return visitors.visitor_retention(tables.view_events(spark, tables_dir))
+
+
+VISITOR_RETENTION_SQL = f"""
+WITH days AS (SELECT DISTINCT user_ip, {_DAY_SQL} AS day FROM view_events
+              WHERE user_ip IS NOT NULL AND "timestamp" IS NOT NULL),
+firsts AS (SELECT user_ip, min(day) AS first_day FROM days GROUP BY 1),
+sizes AS (SELECT first_day, count(*) AS visitors FROM firsts GROUP BY 1)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS visitors_count,
+       count(*) * 100.0 / max(visitors) AS returned_percentage
+FROM days JOIN firsts USING (user_ip) JOIN sizes USING (first_day) GROUP BY 1, 2
+"""
+
+
+def run_linked_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IPs that share devices, in groups, with how many of each group are on the blocklist."""
+    return visitors.linked_ips(tables.view_events(spark, tables_dir), tables.blocklist_log(spark, tables_dir))

@@ -64,9 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def new_folder_name(job: str) -> str:
+    """A name that no other run of ``job`` has."""
+    return f"{job}-{uuid.uuid4().hex[:12]}"
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
-    path = f"{checkpoint_root(spark)}/shoplens/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/shoplens/{new_folder_name(job)}"
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -26,6 +26,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory())
+
+
 def day_folder(base: str, day: dt.date) -> str:
     """``base/yyyy/MM/dd``, the bare date-folder layout of the views archive."""
     return f"{base.rstrip('/')}/{day:%Y/%m/%d}"
@@ -59,11 +68,15 @@ def register_log_table(spark: SparkSession, name: str, root: str,
 def read_items(spark: SparkSession, path: str) -> DataFrame:
     """The four-column item catalog from CSV with a header line.
 
-    Lines may end in LF or CRLF, and quoted fields may hold line breaks. Empty
-    fields read as NULL.
+    Lines may end in LF or CRLF, also within one file, and quoted fields may
+    hold line breaks. Empty fields read as NULL.
     """
-    return (spark.read.schema(CATALOG_SCHEMA).option("header", "true")
-            .option("multiLine", "true").option("quote", '"').option("escape", '"').csv(path))
+    rows = (spark.read.schema(CATALOG_SCHEMA).option("header", "true").option("lineSep", "\n")
+            .option("multiLine", "true").option("quote", '"').option("escape", '"')
+            .option("enforceSchema", "true").csv(path))
+    # Lines are cut at LF, so that none is lost; what CRLF leaves stands in the last column.
+    last = F.regexp_replace("category", r"\r\z", "")
+    return rows.withColumn("category", F.when(last != "", last))
 
 
 def read_labeled_corpus(spark: SparkSession, path: str) -> DataFrame:

@@ -45,6 +45,12 @@ CASES = [
     (traffic.run_view_sessions, traffic.VIEW_SESSIONS_SQL),
     (reviews.run_reviews_with_last_view, reviews.REVIEWS_WITH_LAST_VIEW_SQL),
     (blocking.run_device_share_by_day, blocking.DEVICE_SHARE_BY_DAY_SQL),
+    (traffic.run_also_viewed_items, traffic.ALSO_VIEWED_ITEMS_SQL),
+    (traffic.run_item_day_facts, traffic.ITEM_DAY_FACTS_SQL),
+    (traffic.run_burst_ips, traffic.BURST_IPS_SQL),
+    (traffic.run_item_surges, traffic.ITEM_SURGES_SQL),
+    (traffic.run_traffic_totals, traffic.TRAFFIC_TOTALS_SQL),
+    (traffic.run_visitor_retention, traffic.VISITOR_RETENTION_SQL),
 ]
 
 
