@@ -7,20 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import new_work_dir
+from shoplens.sinks.files import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
-
-    Later steps read the files, so what follows neither recomputes ``df`` nor
-    depends on an executor that has gone since. The files stay until the
-    owner of the checkpoint folder clears it.
-    """
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, name)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["columns_of", "free_name", "stored"]
 
 
 def columns_of(df: DataFrame, but: Sequence[str] = ()) -> list[Column]:
