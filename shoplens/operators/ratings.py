@@ -36,10 +36,9 @@ def replay_rating_exports(exports: DataFrame) -> DataFrame:
 
 
 def merge_ratings(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Replace or add rows by ``item_id``; keys absent from ``new`` stay."""
+    """Replace or add whole rows by ``item_id``; keys absent from ``new`` stay."""
     kept = old.join(new.select("item_id"), "item_id", "left_anti")
-    return kept.select("item_id", "average_rating").unionByName(
-        new.select("item_id", "average_rating"))
+    return kept.unionByName(new, allowMissingColumns=True)
 
 
 def rating_changes(old: DataFrame, new: DataFrame) -> DataFrame:

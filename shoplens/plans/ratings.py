@@ -13,12 +13,7 @@ from shoplens.sources.files import watch_results
 from shoplens.sources.schemas import RATINGS_CSV_SCHEMA
 
 
-def run_load_rating_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed ratings table rebuilt from every saved export, newest winning."""
-    return ratings.replay_rating_exports(tables.rating_exports(spark, tables_dir))
-
-
-_REPLAYED_EXPORTS_CTE = """
+REPLAYED_EXPORTS_CTE = """
 replayed AS (
   SELECT item_id,
          CASE WHEN average_rating = '' THEN NULL
@@ -30,12 +25,6 @@ replayed AS (
   WHERE NOT (item_id = 'item_id' AND average_rating = 'average_rating'))
 """
 
-LOAD_RATING_EXPORTS_SQL = f"""
-WITH {_REPLAYED_EXPORTS_CTE}
-SELECT item_id, average_rating, export_id FROM replayed WHERE newest = 1
-"""
-
-
 def read_exported_csv(spark: SparkSession, prefix: str) -> DataFrame:
     """Exported rating files read back as text fields (empty stays '')."""
     return (spark.read.schema(RATINGS_CSV_SCHEMA).option("header", "true")
@@ -68,16 +57,17 @@ def merge_exports_into_table(spark: SparkSession, prefix: str, table: str,
     The folder is watched with a file stream: each new file is picked up once
     (the checkpoint remembers which), and a run with no new files leaves the
     table untouched. Each micro-batch writes a new table version; within a
-    batch a repeated item keeps its last value in file order.
+    batch an item takes its value from the last file that has it, by time of
+    writing and name. ``export_file`` says which one that was.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(~((F.col("item_id") == "item_id")
                              & (F.col("average_rating") == "average_rating")))
-        newest = (rows.withColumn("_file", F.col("_metadata.file_modification_time"))
-                  .withColumn("_name", F.col("_metadata.file_name")))
-        pick = F.max_by(F.col("average_rating"), F.struct("_file", "_name"))
-        new = (newest.groupBy("item_id").agg(pick.alias("average_rating"))
-               .select("item_id", ratings.parse_rating("average_rating").alias("average_rating")))
+        file = F.struct("_metadata.file_modification_time", "_metadata.file_name")
+        new = rows.withColumn("file", file).groupBy("item_id").agg(
+            F.max_by(F.struct(ratings.parse_rating("average_rating").alias("average_rating"),
+                              F.col("file.file_name").alias("export_file")), "file").alias("last")
+        ).select("item_id", "last.*")
         old = read_latest_version(spark, table)
         merged = new if old is None else ratings.merge_ratings(old, new)
         write_version(merged, table)
@@ -96,7 +86,7 @@ def publish_ratings(spark: SparkSession, reviews: DataFrame, table: str, prefix:
     """
     export_csv(new_averages(reviews), prefix)
     merge_exports_into_table(spark, prefix, table, checkpoint)
-    return read_latest_version(spark, table)
+    return read_latest_version(spark, table).select("item_id", "average_rating")
 
 
 def run_publish_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +100,7 @@ def run_publish_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _OLD_TABLE_CTE = f"""
-{_REPLAYED_EXPORTS_CTE},
+{REPLAYED_EXPORTS_CTE},
 old AS (SELECT item_id, average_rating FROM replayed WHERE newest = 1),
 new AS (
   SELECT item_id, avg(review_stars) AS average_rating FROM review_events

@@ -40,14 +40,18 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parque
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", first: int = 0,
-                 before: int | None = None) -> DataFrame:
-    """Completed batches under ``root`` as one table: all, or those from ``first`` to before ``before``."""
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema, fmt: str = "parquet") -> DataFrame:
+    """One completed batch under ``root``; no rows if there is none of that number."""
+    fs, folder = _file_system(spark, batch_folder(root, batch_id))
+    if not fs.exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(batch_folder(root, batch_id))
+
+
+def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet") -> DataFrame:
+    """All completed batches under ``root`` as one table."""
     fs, pattern = _file_system(spark, f"{root.rstrip('/')}/microbatch=*")
     folders = [str(status.getPath().toString()) for status in (fs.globStatus(pattern) or [])]
-    numbers = {folder: int(folder.rsplit("=", 1)[1]) for folder in folders}
-    folders = [folder for folder, number in sorted(numbers.items(), key=lambda item: item[1])
-               if number >= first and (before is None or number < before)]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(folders).select(*schema.fieldNames())

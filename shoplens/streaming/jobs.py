@@ -186,14 +186,14 @@ def start_top_k(views: DataFrame, key: str, rankings: str, checkpoint: str,
                 available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
     """Rank each complete window's top ``k`` keys; optionally raise alerts.
 
-    Next to ``rankings``, the folder ``<rankings>-counts`` keeps the counts of
-    each micro-batch, and ``<rankings>-late`` those of views that came after
+    Next to ``rankings``, the folder ``<rankings>-state`` keeps the counts of
+    open windows, and ``<rankings>-late`` those of views that came after
     their window was published.
     """
     root = rankings.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = completed_windows(batch, batch_id, key, f"{root}-counts", f"{root}-late")
+        counts = completed_windows(batch, batch_id, key, f"{root}-state", f"{root}-late")
         ranked = ranking.rank_per_window(counts, "key", k).persist()
         try:
             write_batch_once(ranked, root, batch_id, fmt="json")

@@ -1,31 +1,32 @@
-"""Rankings of windows, published once each, from counts kept per micro-batch.
+"""Rankings of windows, published once each, from counts carried from batch to batch.
 
 A view counts in its window of event time if it arrived before the window's
 end plus the allowed lateness (120 s). So a window is complete once the newest
 arrival has reached that time, whatever the producers' clocks say. Every
-micro-batch adds its counts per window and key to a table, together with its
-newest arrival; the windows that this arrival completes are summed over all
-batches and ranked. Both follow from the stored counts alone, so a repeated
-batch publishes what it did before, and how the stream is cut into batches
-makes no difference.
+micro-batch stores a state: the windows still open, made from the state before it
+and its own counts, and the newest arrival so far. The windows that this arrival
+completes are ranked. So a batch reads one earlier state, however long the stream
+has run; a repeated batch publishes what it did before, and how the stream is cut
+into batches makes no difference.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import window_start
 from shoplens.operators.ranking import (DEFAULT_ALLOWED_LATENESS_SECONDS,
                                         DEFAULT_WINDOW_SECONDS, counted_in_time)
-from shoplens.streaming.batches import read_batches, write_batch_once
+from shoplens.streaming.batches import read_batch, write_batch_once
 
-COUNTS_SCHEMA = T.StructType([
+STATE_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("key", T.StringType()),
     T.StructField("views_count", T.LongType()),
     T.StructField("newest_micros", T.LongType()),
+    T.StructField("late", T.BooleanType()),
 ])
 
 
@@ -43,12 +44,12 @@ def batch_counts(batch: DataFrame, key: str, seconds: int = DEFAULT_WINDOW_SECON
                  F.max(F.unix_micros("arrived_at")).alias("newest_micros")))
 
 
-def _newest(spark: SparkSession, root: str, before: int) -> int:
-    found = read_batches(spark, root, COUNTS_SCHEMA, before=before).agg(F.max("newest_micros")).first()[0]
+def _newest(state: DataFrame) -> int:
+    found = state.agg(F.max("newest_micros")).first()[0]
     return -(2 ** 62) if found is None else found
 
 
-def completed_windows(batch: DataFrame, batch_id: int, key: str, counts_root: str, late_root: str,
+def completed_windows(batch: DataFrame, batch_id: int, key: str, state_root: str, late_root: str,
                       seconds: int = DEFAULT_WINDOW_SECONDS,
                       lateness_seconds: int = DEFAULT_ALLOWED_LATENESS_SECONDS) -> DataFrame:
     """Counts (window_start, key, views_count) of the windows that this batch completes.
@@ -57,11 +58,17 @@ def completed_windows(batch: DataFrame, batch_id: int, key: str, counts_root: st
     below ``late_root`` instead.
     """
     spark = batch.sparkSession
-    write_batch_once(batch_counts(batch, key, seconds, lateness_seconds), counts_root, batch_id)
-    earlier, newest = (_newest(spark, counts_root, end) for end in (batch_id, batch_id + 1))
+    before = read_batch(spark, state_root, batch_id - 1, STATE_SCHEMA)
+    earlier = _newest(before)
     complete_at = F.unix_micros("window_start") + (seconds + lateness_seconds) * 1_000_000
-    own = read_batches(spark, counts_root, COUNTS_SCHEMA, first=batch_id, before=batch_id + 1)
-    write_batch_once(own.where(complete_at <= earlier).drop("newest_micros"), late_root, batch_id)
-    return (read_batches(spark, counts_root, COUNTS_SCHEMA, before=batch_id + 1)
-            .where((complete_at > earlier) & (complete_at <= newest))
-            .groupBy("window_start", "key").agg(F.sum("views_count").alias("views_count")))
+    still_open = before.where(~F.col("late") & (complete_at > earlier))
+    arrived = spark.createDataFrame([(None, None, 0, earlier, False)], STATE_SCHEMA)
+    own = batch_counts(batch, key, seconds, lateness_seconds).withColumn(
+        "late", F.coalesce(complete_at <= earlier, F.lit(False)))
+    state = still_open.union(arrived).union(own).groupBy("window_start", "key", "late").agg(
+        F.sum("views_count").alias("views_count"), F.max("newest_micros").alias("newest_micros"))
+    write_batch_once(state.select(*STATE_SCHEMA.fieldNames()), state_root, batch_id)
+    now = read_batch(spark, state_root, batch_id, STATE_SCHEMA)
+    counts = ["window_start", "key", "views_count"]
+    write_batch_once(now.where("late").select(counts), late_root, batch_id)
+    return now.where(~F.col("late") & (complete_at > earlier) & (complete_at <= _newest(now))).select(counts)

@@ -37,7 +37,6 @@ CASES = [
     (reviews.run_drop_blank_reviews, reviews.DROP_BLANK_REVIEWS_SQL),
     (reviews.run_review_full_text, reviews.REVIEW_FULL_TEXT_SQL),
     (reviews.run_clean_spam_corpus, reviews.CLEAN_SPAM_CORPUS_SQL),
-    (ratings.run_load_rating_exports, ratings.LOAD_RATING_EXPORTS_SQL),
     (ratings.run_rating_upsert_changes, ratings.RATING_UPSERT_CHANGES_SQL),
     (ratings.run_publish_ratings, ratings.PUBLISH_RATINGS_SQL),
     (blocking.run_blocklist_hit_rate, blocking.BLOCKLIST_HIT_RATE_SQL),
