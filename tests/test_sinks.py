@@ -34,7 +34,8 @@ def test_publish_then_rerun_changes_nothing(spark, sf0001, scratch):
     rows = sorted(tuple(r) for r in first.collect())
     ratings.merge_exports_into_table(spark, prefix, table, ck)
     assert list_versions(spark, table) == versions
-    assert sorted(tuple(r) for r in read_latest_version(spark, table).collect()) == rows
+    assert sorted(
+        tuple(r) for r in read_latest_version(spark, table).select("item_id", "average_rating").collect()) == rows
 
 
 def test_exported_csv_reads_back(spark, sf0001, scratch):

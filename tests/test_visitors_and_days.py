@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import also_viewed, bursts, facts, visitors
+from shoplens.operators.components import linked_groups
 from shoplens.sinks import days as day_tables
 from shoplens.sinks.files import archive_events
 from shoplens.sources.files import read_items
@@ -79,6 +80,27 @@ def test_ips_are_linked_over_rare_devices_only(spark):
     assert found == {("9.1", "9.1", False, 1), ("9.2", "9.1", False, 1), ("9.3", "9.1", True, 1)}
 
 
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_components_equal_a_walk_over_the_links(spark, tasks):
+    choose = random.Random(tasks)
+    links = [(n, n + 1) for n in range(60)] + [tuple(choose.sample(range(100, 400), 2)) for _ in range(170)] + [(7, 7)]
+    choose.shuffle(links)
+    group = {end: end for link in links for end in link if link[0] != link[1]}
+    for _ in group:
+        for a, b in links:
+            if a != b:
+                group[a] = group[b] = min(group[a], group[b])
+    names = {n: f"{n:03}" for n in group}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(tasks == 1).lower())
+    try:
+        found = linked_groups(spark.createDataFrame([(a, b) for a, b in links], "a long, b long"))
+        assert {r.id: r.group for r in found.collect()} == group
+        found = linked_groups(spark.createDataFrame([(names.get(a), names.get(b)) for a, b in links], "a string, b string"))
+        assert {r.id: r.group for r in found.collect()} == {names[n]: names[g] for n, g in group.items()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_visitors_over_any_days_come_from_stored_summaries(spark, scratch):
     first, last = dt.date(2026, 3, 1), dt.date(2026, 3, 5)
     seen = {0: range(3000), 1: range(1000, 4000), 3: range(7)}
