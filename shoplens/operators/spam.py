@@ -146,8 +146,8 @@ def tune_penalty(corpus: DataFrame, c_values=(0.01, 0.1, 1.0, 10.0, 100.0),
                  folds: int = 3, seed: int = 7) -> DataFrame:
     """Cross-validated accuracy for each penalty strength C; marks the best.
 
-    ``regParam`` is ``1/(C*n)`` with n the corpus size, the same scaling the
-    final model uses. Terms are counted once for all folds: a term that a
+    ``regParam`` is ``1/(C*n)`` with n the rows that a fold trains on, the same
+    scaling the final model uses for all rows. Terms are counted once for all folds: a term that a
     fold's training rows lack keeps a weight of zero, so the vocabulary of the
     whole corpus gives the same verdicts as the fold's own.
     """
@@ -156,7 +156,7 @@ def tune_penalty(corpus: DataFrame, c_values=(0.01, 0.1, 1.0, 10.0, 100.0),
     features = Pipeline(stages=counting).fit(rows).transform(rows).select(
         "spam_features", "label").persist()
     try:
-        n = features.count()
+        n = features.count() * (folds - 1) / folds
         grid = ParamGridBuilder().addGrid(classifier.regParam, [1.0 / (c * n) for c in c_values]).build()
         evaluator = MulticlassClassificationEvaluator(labelCol="label",
                                                       predictionCol="prediction",
