@@ -10,11 +10,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions import utc_day
 from shoplens.operators import abuse, blocklist as bl, reports
 from shoplens.session import new_work_dir
-from shoplens.sinks.files import read_archive_day, read_blocklist, save_blocklist
+from shoplens.sinks.days import read_days, replace_days, take_out
+from shoplens.sinks.files import read_archive_day, read_blocklist, save_blocklist, stored
 from shoplens.sources import tables
 from shoplens.sources.schemas import VIEW_COLUMNS, VIEW_EVENT_SCHEMA
 
@@ -212,6 +214,47 @@ def refresh_from_archive(spark: SparkSession, archive: str, target: str, day: dt
                              now_epoch, mode)
 
 
+def scrub_bot_views(spark: SparkSession, table: str, schema: T.StructType = VIEW_EVENT_SCHEMA,
+                    min_rate: float = abuse.DEFAULT_MIN_RATE) -> None:
+    """Take the views of IPs that broke the rate rule on a day out of that day of a table by day.
+
+    Blocking an IP stops later views only; reports would go on counting those
+    that led to the block. They are kept beside the table
+    (``read_taken_out``). Only days that lose views are written anew.
+    """
+    activity = abuse.ip_activity_by_day(read_days(spark, table, schema), min_rate)
+    bots = stored(activity.where("suspicious").select(F.col("day").alias("_day"), F.col("user_ip").alias("_ip")),
+                  "bot-days")
+    days = [row[0] for row in bots.select("_day").distinct().collect()]
+    if not days:
+        return
+    views = read_days(spark, table, schema, days)
+    day = utc_day("timestamp")
+    of_bot = (day == F.col("_day")) & (F.col("user_ip") == F.col("_ip"))
+    take_out(views.join(bots, of_bot, "left_anti"), views.join(bots, of_bot, "left_semi"), table, day, days)
+
+
+def run_scrub_bot_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views left in a table by day after those of bots were taken out."""
+    table = new_work_dir(spark, "scrubbed-views")
+    replace_days(tables.view_events(spark, tables_dir), table, utc_day("timestamp"))
+    scrub_bot_views(spark, table)
+    return read_days(spark, table, VIEW_EVENT_SCHEMA)
+
+
+SCRUB_BOT_VIEWS_SQL = """
+WITH bots AS (
+  SELECT epoch_us("timestamp") // 86400000000 AS d, user_ip FROM view_events
+  WHERE user_ip IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY 1, 2
+  HAVING count(*) >= 5 * (max(epoch_us("timestamp") // 1000000)
+                          - min(epoch_us("timestamp") // 1000000) + 1))
+SELECT v.* FROM view_events v
+LEFT JOIN bots b ON v.user_ip = b.user_ip AND epoch_us(v."timestamp") // 86400000000 = b.d
+WHERE b.user_ip IS NULL
+"""
+
+
 def run_refresh_blocklist(spark: SparkSession, tables_dir: str,
                           day: dt.date = DETECTION_DAY,
                           now_epoch: int = DETECTION_CLOCK_EPOCH,

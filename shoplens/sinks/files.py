@@ -9,17 +9,20 @@ writer never overwrites the version it is reading.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.blocklist import merge_blocklist, upsert_blocklist
-from shoplens.session import new_work_dir
+from shoplens.session import new_folder_name, new_work_dir
 from shoplens.sources.files import ARCHIVE_TIME_FORMAT, path_exists
 from shoplens.sources.schemas import BLOCKLIST_LOG_SCHEMA
 
 _VERSION_PREFIX = "version="
+# Below an appended blocklist. Readers of its JSON files skip names that begin with "_".
+_COMPACTED = "_compacted"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -120,8 +123,67 @@ def read_blocklist(spark: SparkSession, path: str) -> DataFrame:
     keyed = read_latest_version(spark, path)
     if keyed is not None:
         return keyed
+    kept, replaced = _compacted_entries(spark, path)
+    if kept is None:
+        return _read_entries(spark, [path])
+    newer = [f"{path}/{name}" for name in _entry_files(spark, path) if name not in replaced]
+    return kept.unionByName(_read_entries(spark, newer)) if newer else kept
+
+
+def _read_entries(spark: SparkSession, paths: list[str]) -> DataFrame:
     return (spark.read.schema(BLOCKLIST_LOG_SCHEMA).option("timestampFormat", ARCHIVE_TIME_FORMAT)
-            .option("mode", "FAILFAST").json(path))
+            .option("mode", "FAILFAST").json(paths))
+
+
+def _entry_files(spark: SparkSession, path: str) -> list[str]:
+    fs, root = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def _compacted_entries(spark: SparkSession, path: str) -> tuple[DataFrame | None, set[str]]:
+    """What the last ``expire_blocklist`` kept, and the appended files that it stands for."""
+    index = read_latest_version(spark, f"{path}/{_COMPACTED}/index")
+    if index is None:
+        return None, set()
+    rows = index.collect()
+    folder = next(row.name for row in rows if row.kind == "kept")
+    kept = spark.read.schema(BLOCKLIST_LOG_SCHEMA).parquet(f"{path}/{_COMPACTED}/{folder}")
+    return kept, {row.name for row in rows if row.kind == "replaced"}
+
+
+def expire_blocklist(spark: SparkSession, path: str, now_epoch: int) -> None:
+    """Take entries that end at ``now_epoch`` or before out of the stored blocklist.
+
+    What arrives from then on is judged as before. Run it with a clock that
+    no stream still has to catch up with. Entries without expiry stay.
+
+    In an appended blocklist, the entries that stay are written together, and
+    an index names the files they stand for. Readers turn to them once the index
+    is complete, and read files appended since along with them. Replaced files
+    are no longer read; the owner may delete them later. A keyed blocklist gets
+    a new version and must have no other writer meanwhile. A run that fails
+    leaves the blocklist as it was.
+    """
+    if not path_exists(spark, path):
+        return
+    lasting = F.col("expires_on").isNull() | (F.col("expires_on") > F.lit(now_epoch))
+    keyed = read_latest_version(spark, path)
+    if keyed is not None:
+        if not keyed.where(~lasting).isEmpty():
+            write_version(keyed.where(lasting), path)
+        return
+    kept, replaced = _compacted_entries(spark, path)
+    files = _entry_files(spark, path)
+    newer = [f"{path}/{name}" for name in files if name not in replaced]
+    if not newer and (kept is None or kept.where(~lasting).isEmpty()):
+        return
+    parts = ([] if kept is None else [kept]) + ([_read_entries(spark, newer)] if newer else [])
+    folder = new_folder_name("kept")
+    (reduce(DataFrame.unionByName, parts).where(lasting).hint("rebalance")
+     .write.parquet(f"{path}/{_COMPACTED}/{folder}"))
+    index = [("kept", folder)] + [("replaced", name) for name in files]
+    write_version(spark.createDataFrame(index, "kind string, name string").coalesce(1), f"{path}/{_COMPACTED}/index")
 
 
 def list_versions(spark: SparkSession, table: str) -> list[int]:

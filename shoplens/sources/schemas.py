@@ -22,6 +22,9 @@ VIEW_EVENT_SCHEMA = T.StructType(VIEW_SCHEMA.fields + [
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+# Views decoded from delivery records, with the record's id.
+RAW_VIEW_SCHEMA = T.StructType([T.StructField("record_id", _S), *VIEW_EVENT_SCHEMA.fields])
+
 REVIEW_FIELDS = [
     T.StructField("review_title", _S),
     T.StructField("review_text", _S),

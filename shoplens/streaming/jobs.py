@@ -29,7 +29,7 @@ from shoplens.operators.catalog import with_item_details
 from shoplens.sinks.files import read_blocklist, with_hour_folders
 from shoplens.sources.files import ARCHIVE_TIME_FORMAT
 from shoplens.sources.records import decode_records
-from shoplens.sources.schemas import REVIEW_EVENT_COLUMNS, VIEW_EVENT_COLUMNS
+from shoplens.sources.schemas import RAW_VIEW_SCHEMA, REVIEW_EVENT_COLUMNS, VIEW_COLUMNS, VIEW_EVENT_COLUMNS
 from shoplens.streaming.batches import ensure_folder, write_batch_once
 from shoplens.streaming.windows import completed_windows
 
@@ -180,6 +180,43 @@ def start_record_verdicts(records: DataFrame, blocklist_path: str, verdicts: str
     return _start(records.writeStream.foreachBatch(judge_batch), checkpoint, available_now)
 
 
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Readable raw view records as typed views, grouped by record id, for update mode.
+
+    A row holds the first delivery by arrival and batch. A record delivered
+    again comes out again, with ``repeated`` set. Every micro-batch has one
+    clock, so a record is new as long as it was seen at one clock only. The state
+    holds each record once and never expires; on a large stream keep it in
+    RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    views = decode_records(records, text_fields=("user_ip",)).where(~F.col("malformed") & F.col("text_fields_ok"))
+    first = F.min(F.struct("arrived_at", "batch_id", *VIEW_COLUMNS))
+    return (views.withColumn("_clock", F.current_timestamp()).groupBy("record_id")
+            .agg(first.alias("first"), (F.min("_clock") < F.max("_clock")).alias("repeated"))
+            .select("record_id", *[f"first.{name}" for name in VIEW_COLUMNS], "first.arrived_at", "repeated"))
+
+
+def start_raw_view_filter(records: DataFrame, blocklist_path: str, handoff: str, checkpoint: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """First hop for raw records: each view once, unless its IP is blocked at its first delivery."""
+    def filter_batch(batch: DataFrame, batch_id: int) -> None:
+        blocklist = read_blocklist(batch.sparkSession, blocklist_path)
+        kept = bl.drop_blocked_at(batch.where(~F.col("repeated")), blocklist, "arrived_at")
+        write_batch_once(kept.select(*RAW_VIEW_SCHEMA.fieldNames()), handoff, batch_id)
+
+    return _start(first_deliveries(records).writeStream.outputMode("update").foreachBatch(filter_batch),
+                  checkpoint, available_now)
+
+
+def start_record_quarantine(records: DataFrame, path: str, checkpoint: str,
+                            available_now: bool = False) -> StreamingQuery:
+    """Set aside records that don't decode or have no IP as text, with their raw data."""
+    decoded = decode_records(records, text_fields=("user_ip",))
+    unreadable = decoded.where(F.col("malformed") | ~F.col("text_fields_ok")).select(*records.columns)
+    return _start(unreadable.writeStream.format("parquet").option("path", path).outputMode("append"),
+                  checkpoint, available_now)
+
+
 def start_top_k(views: DataFrame, key: str, rankings: str, checkpoint: str,
                 alerts: str | None = None, k: int = ranking.DEFAULT_K,
                 threshold: int = ranking.DEFAULT_ALERT_THRESHOLD,

@@ -33,6 +33,7 @@ CASES = [
     (blocking.run_blocked_traffic_by_day, blocking.BLOCKED_TRAFFIC_BY_DAY_SQL),
     (blocking.run_refresh_blocklist, blocking.REFRESH_BLOCKLIST_SQL),
     (blocking.run_backfill_blocklist, blocking.BACKFILL_BLOCKLIST_SQL),
+    (blocking.run_scrub_bot_views, blocking.SCRUB_BOT_VIEWS_SQL),
     (reviews.run_average_ratings, reviews.AVERAGE_RATINGS_SQL),
     (reviews.run_drop_blank_reviews, reviews.DROP_BLANK_REVIEWS_SQL),
     (reviews.run_review_full_text, reviews.REVIEW_FULL_TEXT_SQL),

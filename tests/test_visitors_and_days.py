@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import also_viewed, bursts, facts, visitors
 from shoplens.operators.components import linked_groups
+from shoplens.functions import utc_day
+from shoplens.plans import blocking
 from shoplens.sinks import days as day_tables
+from shoplens.sinks import files as sinks
 from shoplens.sinks.files import archive_events
 from shoplens.sources.files import read_items
-from shoplens.sources.schemas import VIEW_EVENT_SCHEMA
+from shoplens.sources.schemas import BLOCKLIST_LOG_SCHEMA, VIEW_EVENT_SCHEMA
 from shoplens.streaming import compaction
 from shoplens.streaming.windows import STATE_SCHEMA, completed_windows
 from shoplens.streaming.batches import read_batch
@@ -164,6 +167,61 @@ def test_an_archive_is_compacted_once_though_a_run_stops_midway(spark, scratch,
     assert content() == stored(early + late)
 
 
+def test_views_of_bots_leave_their_days_once(spark, scratch, monkeypatch):
+    table = f"{scratch}/views"
+    bot = [view("1", "bot", k / 10) for k in range(9)]
+    rest = [view("1", "bot", 86400), view("1", "bot", 86500), view("1", None, 0), view("1", "bot", None), view("2", "a", 9),
+            view("1", "b", 3 * 86400)]
+    stored = lambda rows: Counter(map(tuple, views_of(spark, rows).collect()))
+    left = lambda: Counter(map(tuple, day_tables.read_days(spark, table, VIEW_EVENT_SCHEMA).collect()))
+    taken = lambda: Counter(map(tuple, day_tables.read_taken_out(spark, table, VIEW_EVENT_SCHEMA).collect()))
+    day_tables.replace_days(views_of(spark, bot + rest), table, utc_day("timestamp"))
+    before = day_tables.stored_days(spark, table)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the new days were published")
+    with monkeypatch.context() as broken:
+        broken.setattr(day_tables, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            blocking.scrub_bot_views(spark, table)
+    assert left() == stored(bot + rest) and not taken()
+    for _ in range(2):  # the second run finds nothing
+        blocking.scrub_bot_views(spark, table)
+        assert left() == stored(rest) and taken() == stored(bot)
+    after = day_tables.stored_days(spark, table)
+    assert {day for day in before if before[day] != after.get(day)} == {dt.date(2026, 3, 1)}
+    day_tables.add_to_days(views_of(spark, bot[:5]), table, utc_day("timestamp"), 0)
+    blocking.scrub_bot_views(spark, table)
+    assert left() == stored(rest) and taken() == stored(bot + bot[:5])
+
+
+@pytest.mark.parametrize("mode", ["append", "upsert"])
+def test_expired_entries_leave_the_blocklist(spark, scratch, monkeypatch, mode):
+    path = f"{scratch}/blocklist"
+    save = lambda *rows: sinks.save_blocklist(spark.createDataFrame(list(rows), BLOCKLIST_LOG_SCHEMA), path, mode)
+    entries = lambda: sorted((r.user_ip, r.expires_on) for r in sinks.read_blocklist(spark, path).collect())
+    sinks.expire_blocklist(spark, path, 100)  # no blocklist yet
+    save(("a", 100, START), ("b", 101, START))
+    save((" c\n", 500, None))
+    sinks.expire_blocklist(spark, path, 100)
+    assert entries() == [(" c\n", 500), ("b", 101)]
+    save(("d", 90, START), ("e", 700, START))
+    assert entries() == [(" c\n", 500), ("b", 101), ("d", 90), ("e", 700)]
+
+    def stop(*args):
+        raise RuntimeError("stopped before the new entries were published")
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "write_version", stop)
+        with pytest.raises(RuntimeError):
+            sinks.expire_blocklist(spark, path, 200)
+    assert len(entries()) == 4
+    for _ in range(2):
+        sinks.expire_blocklist(spark, path, 200)
+        assert entries() == [(" c\n", 500), ("e", 700)]
+    sinks.expire_blocklist(spark, path, 1000)
+    assert entries() == []
+
+
 def test_the_state_of_rankings_holds_open_windows_only(spark, scratch):
     sizes, published = [], []
     for number in range(12):
