@@ -5,6 +5,9 @@ described by its nearest pivots in order. Vectors that point the same way have
 nearly the same description, so a vector is filed under its nearest pivot and
 looked for under each of its own nearest ones. Pairs that share enough pivots
 are then verified by their cosine in double precision.
+
+Equal vectors are filed once, with their number. So a vector that occurs a
+million times costs no more comparisons than any other.
 """
 
 from __future__ import annotations
@@ -108,13 +111,13 @@ def pivots_to_use(units: np.ndarray, pivots: np.ndarray) -> int:
     return count
 
 
-def described(vectors: DataFrame) -> DataFrame:
-    """Add ``pivots``, the numbers of each vector's nearest pivots.
+def described(vectors: DataFrame, population: DataFrame) -> DataFrame:
+    """Add ``pivots``, the numbers of each vector's nearest pivots, which come from ``population``.
 
     Vectors of another length than the pivots are compared with pivots cut or
     filled up with zeros to theirs.
     """
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLED).select("embedding").toArrow()
+    sample = population.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLED).select("embedding").toArrow()
     units = [_matrix(sample.column("embedding").slice(k, 1).combine_chunks())[0] for k in range(len(sample))]
     pivots = spread_out(units)
     counts = {size: pivots_to_use(np.array([unit for unit in units if len(unit) == size]), fitted(pivots, size))
@@ -123,19 +126,19 @@ def described(vectors: DataFrame) -> DataFrame:
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.diff(batch.column(2).offsets.to_numpy())
+            sizes = np.diff(batch.column(3).offsets.to_numpy())
             for size in np.unique(sizes):
                 mine = batch.filter(pa.array(sizes == size))
                 pivots, counts = shared.value
-                found = describe(_matrix(mine.column(2)), fitted(pivots[:counts.get(size)], size))
+                found = describe(_matrix(mine.column(3)), fitted(pivots[:counts.get(size)], size))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32()),
                     pa.array(found.ravel(), pa.int32()))
                 yield pa.RecordBatch.from_arrays([*mine.columns, lists],
-                                                 names=["vec_id", "kind", "embedding", "pivots"])
+                                                 names=["vec_id", "kind", "copies", "embedding", "pivots"])
 
-    return vectors.select("vec_id", "kind", "embedding").mapInArrow(
-        describe_all, "vec_id long, kind long, embedding array<double>, pivots array<int>")
+    return vectors.select("vec_id", "kind", "copies", "embedding").mapInArrow(
+        describe_all, "vec_id long, kind long, copies long, embedding array<double>, pivots array<int>")
 
 
 def _pivot_bits(column: pa.Array) -> np.ndarray:
@@ -147,9 +150,12 @@ def _pivot_bits(column: pa.Array) -> np.ndarray:
 
 
 def _link_block(filed: tuple, asked: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links between two sets of vectors: ids, number of links of each, smallest id it is tied to."""
-    ids, units, bits = filed
-    own, own_units, own_bits = asked
+    """Links between two sets of vectors: ids, number of links of each, smallest id it is tied to.
+
+    A link to a vector counts as many times as the vector has copies.
+    """
+    ids, copies, units, bits = filed
+    own, _, own_units, own_bits = asked
     shared = sum(np.bitwise_count(own_bits[:, None, k] & bits[None, :, k]).astype(np.int16)
                  for k in range(bits.shape[1]))
     # Vectors that all pivots describe share them all, however few there are.
@@ -167,7 +173,7 @@ def _link_block(filed: tuple, asked: tuple) -> tuple[np.ndarray, np.ndarray, np.
             break
         groups, filed_groups = nearer, filed_nearer
     return (np.concatenate([own[rows], ids[columns]]),
-            np.concatenate([links.sum(axis=1), np.zeros(len(columns), np.int64)]),
+            np.concatenate([links @ copies[columns], np.zeros(len(columns), np.int64)]),
             np.concatenate([groups, filed_groups]))
 
 
@@ -183,7 +189,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if block != tuple(keys[start, :3]):
                 block, filed = tuple(keys[start, :3]), []
             rows = batch.slice(start, end - start)
-            part = (rows.column(4).to_numpy(), _matrix(rows.column(5)), _pivot_bits(rows.column(6)))
+            part = (rows.column(4).to_numpy(), rows.column(5).to_numpy(), _matrix(rows.column(6)),
+                    _pivot_bits(rows.column(7)))
             if keys[start, 3] == 0:
                 filed.append(part)
                 continue
@@ -203,29 +210,42 @@ def embedding_classes(vectors: DataFrame) -> DataFrame:
     and their cosine is 0.98 or more. A component is named after its smallest
     id, and that vector is kept. Vectors without label, and those that are
     NULL, empty, all zero or hold NULL or non-finite numbers, have no links;
-    neither have those without id. Rows with equal ids aren't linked with each
-    other and give one row.
+    neither have those without id. Rows with equal ids give one row: their links
+    are added up, and it takes the smallest of their components.
     """
-    index = stored(described(usable(vectors)), "pivot-index")
+    # 128 bits stand for a vector, so that different ones are never taken for equal.
+    content = ["kind", "print", "second_print"]
+    marked = usable(vectors).withColumn("print", F.xxhash64("embedding")).withColumn(
+        "second_print", F.xxhash64(F.lit(1), "embedding"))
+    prints = stored(marked.select("vec_id", *content).distinct(), "embedding-prints")
+    alike = stored(prints.groupBy(*content).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
+                   "distinct-embeddings")
+    chosen = marked.join(alike, ["vec_id", *content]).dropDuplicates(["vec_id", *content])
+    index = stored(described(chosen, marked), "pivot-index")
     sizes = index.groupBy("kind", F.get("pivots", F.lit(0)).alias("pivot")).agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    row = ["vec_id", "copies", "embedding", "pivots"]
     filed = index.withColumn("pivot", F.get("pivots", F.lit(0))).join(
         sizes, ["kind", "pivot"]).select(
         "kind", "pivot", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"),
-        F.lit(0).alias("asks"), "vec_id", "embedding", "pivots")
+        F.lit(0).alias("asks"), *row)
     asking = index.select("*", F.explode("pivots").alias("pivot")).join(sizes, ["kind", "pivot"]).select(
         "kind", "pivot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.lit(1).alias("asks"), "vec_id", "embedding", "pivots")
+        F.lit(1).alias("asks"), *row)
     found = stored(filed.union(asking).repartition("kind", "pivot", "block")
                    .sortWithinPartitions("kind", "pivot", "block", "asks")
                    .mapInArrow(_search, "id long, n long, tied long"), "embedding-links")
-    counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
+    counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     groups = linked_groups(found.where("id != tied").select(F.col("id").alias("a"), F.col("tied").alias("b")))
-    return (vectors.select("vec_id").distinct()
-            .join(counts, F.col("vec_id") == counts["id"], "left").drop("id")
-            .join(groups, F.col("vec_id") == groups["id"], "left")
+    classes = alike.join(counts, F.col("vec_id") == counts["id"], "left").drop("id").join(
+        groups, F.col("vec_id") == groups["id"], "left").select(
+        *content, (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("group", "vec_id").alias("component_id"))
+    linked = prints.join(classes.where("n_links > 0"), content).groupBy(F.col("vec_id").alias("id")).agg(
+        F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    return (vectors.select("vec_id").distinct().join(linked, F.col("vec_id") == F.col("id"), "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("group", "vec_id").alias("component_id"))
+                    F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 

@@ -87,6 +87,16 @@ def test_two_equal_embeddings_are_linked(spark):
     assert found.tolist() == expected.tolist() == [1, 1]
 
 
+def test_links_count_every_copy(spark):
+    """A vector with many copies, one close to it, and another of another label and a repeated row."""
+    rows = [(i, [1.0, 2.0, 3.0], 0) for i in range(5, 3005)] + [(1, [1.0, 2.0, 3.01], 0), (2, [1.0, 2.0, 3.0], 1)]
+    rows += [(3, [3.0, -2.0, 0.0], 0)] * 2
+    found = embedding_dedup.embedding_classes(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        **{i: (3000, 1) for i in range(5, 3005)}, 1: (3000, 1), 2: (0, 2), 3: (0, 3)}
+
+
 def test_embedding_links_in_a_narrow_cone_equal_brute_force(spark):
     random = np.random.default_rng(6)
     cone = random.normal(size=(600, 64)) / 8 + 3 * np.eye(64)[0]
