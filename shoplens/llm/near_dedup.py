@@ -1,7 +1,7 @@
 """Near-duplicate documents by weighted minwise hashing with darts.
 
 Every element of a document (a run of five words) is a strip whose width is its
-weight. Hashed darts fall on the strip, each with a time of arrival and a
+weight: how often it occurs there. Hashed darts fall on the strip, each with a time of arrival and a
 coordinate of the signature. The earliest dart at a coordinate gives its value,
 so two documents agree there with a probability that equals their weighted
 similarity. Since darts come from hashes of the element, equal elements receive
@@ -113,6 +113,18 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[at], np.diff(np.append(at, len(rows))), rows[at]
 
 
+def occurrences(hashes: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One value for each occurrence of a run, and its row: the second of a run has a value of its own, and so on.
+
+    The overlap of two such sets is then that of the weighted runs.
+    """
+    owner, number = _repeated(counts)
+    values = hashes[owner]
+    again = number > 0
+    values[again] = mix(values[again] + _GOLDEN * number[again].astype(np.uint64))
+    return values, rows[owner]
+
+
 def band_keys(signatures: np.ndarray) -> np.ndarray:
     keys = np.zeros((len(signatures), BANDS), np.uint64)
     for k in range(BAND_ROWS):
@@ -133,7 +145,7 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
-    """For each row its id, ``content`` (a hash of its set of word runs), ``bands`` and ``sketch``.
+    """For each row its id, ``content`` (a hash of its word runs and their counts), ``bands`` and ``sketch``.
 
     Texts without words are left out.
     """
@@ -142,12 +154,11 @@ def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                hashes, _, rows = shingles(hashed_words(block))
+                hashes, often, rows = shingles(hashed_words(block))
                 count = block.last - block.first
-                signatures = dart_signatures(hashes, np.ones(len(hashes)), rows, count,
-                                             BANDS * BAND_ROWS)
+                signatures = dart_signatures(hashes, often.astype(np.float64), rows, count, BANDS * BAND_ROWS)
                 content = np.zeros(count, np.uint64)
-                np.add.at(content, rows, mix(hashes ^ _GOLDEN))
+                np.add.at(content, rows, mix(mix(hashes ^ _GOLDEN) + often.astype(np.uint64)))
                 full = np.flatnonzero(np.bincount(rows, minlength=count))
                 lists = [_lists(x.ravel(), np.arange(len(full) + 1) * x.shape[1])
                          for x in (band_keys(signatures[full]), sketches(signatures[full]))]
@@ -161,16 +172,16 @@ def with_signatures(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_shingles(df: DataFrame, text: str = "text") -> DataFrame:
-    """For each row its id and the sorted hashes of its distinct word runs."""
+    """For each row its id and a value for each occurrence of its word runs."""
     kind = df.select("id").schema[0].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                hashes, _, rows = shingles(hashed_words(block))
+                values, rows = occurrences(*shingles(hashed_words(block)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.last - block.first),
-                     _lists(hashes, np.searchsorted(rows, np.arange(block.last - block.first + 1)))],
+                     _lists(values, np.searchsorted(rows, np.arange(block.last - block.first + 1)))],
                     names=["id", "shingles"])
 
     return df.select("id", text).mapInArrow(cut, f"id {kind}, shingles array<long>")
@@ -223,12 +234,12 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
 
     A class holds the documents that links of a similarity of 0.8 or more
     connect; its id is its smallest document id, and that document is kept.
-    Similarity is Jaccard's, over sets of five consecutive words without regard
-    to case and punctuation. Documents without words (NULL, empty, signs only)
+    Similarity is Jaccard's, over runs of five consecutive words without regard
+    to case and punctuation, each as often as it occurs. Documents without words (NULL, empty, signs only)
     are each a class of their own, and so is each without id. Repeated ids
     share a class.
 
-    Documents with equal sets of word runs are joined first. In each group of
+    Documents with equal word runs are joined first. In each group of
     documents that share a band, all are compared with the one that shares the
     most bands with others, which links a document to all its copies without
     comparing copies among themselves. Then pairs that no links connect yet are

@@ -3,7 +3,7 @@
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
@@ -140,15 +140,17 @@ def test_near_duplicate_classes_equal_brute_force(spark):
         for _ in range(choose.choice([0, 0, 1, 2])):
             copy[choose.randrange(len(copy))] = f"x{choose.randrange(500)}"
         texts.append(" ".join(copy))
+    # Equal sets of word runs that occur differently often: only the last two are similar.
+    texts += ["one two three four five " * times for times in (2, 9, 10)]
     texts += ODD_TEXTS
     runs = []
     for text in texts:
         found = words(text)
-        runs.append({tuple(found[k:k + 5]) for k in range(max(1, len(found) - 4))} if found else set())
+        runs.append(Counter(tuple(found[k:k + 5]) for k in range(max(1, len(found) - 4)) if found))
     group = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if runs[a] and len(runs[a] & runs[b]) * 5 >= 4 * len(runs[a] | runs[b]):
+            if runs[a] and (runs[a] & runs[b]).total() * 5 >= 4 * (runs[a] | runs[b]).total():
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(table(spark, texts)).collect()}
