@@ -33,6 +33,10 @@ BAND_ROWS = 5
 # Of 100 coordinates, texts at that similarity differ in 19 on average, and in more than this once in
 # 10 ** 12 pairs. Unrelated texts differ in 94.
 MOST_DIFFERING = 50
+# In bands of more documents, only those that share one of their rarest word runs are compared.
+COMPARED_WHOLE = 64
+# The table that tells common word runs from rare ones has 2 ** 18 places at every size of the corpus.
+_TABLE_BITS = 18
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Chances that a strip cell of area 1 receives at most 0, 1, 2, ... darts.
 _AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
@@ -228,6 +232,76 @@ def similar_across(members: DataFrame) -> DataFrame:
         F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
 
 
+def _table_places(runs: np.ndarray) -> np.ndarray:
+    return (runs.view(np.uint64) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
+
+def run_frequencies(sets: DataFrame) -> np.ndarray:
+    """About how often word runs occur in ``sets``: counts in a table of fixed size, into which their hashes point."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << _TABLE_BITS, np.int64)
+        for batch in batches:
+            table += np.bincount(_table_places(batch.column(0).flatten().to_numpy()), minlength=len(table))
+        used = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], names=["place", "often"])
+
+    counts = sets.select("shingles").mapInArrow(count, "place long, often long").groupBy("place").agg(
+        F.sum("often").alias("often")).toArrow()
+    table = np.zeros(1 << _TABLE_BITS, np.int64)
+    table[counts["place"].to_numpy()] = counts["often"].to_numpy()
+    return table
+
+
+def with_rare_runs(sets: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """``id``, ``group`` and ``run`` for as many of its rarest runs of each set as similar sets can't all lack.
+
+    A similar set holds at least 4 / 5 of the runs. So if both list the others
+    and one more, in the same order, they list one in common. ``size`` counts
+    the runs of the set, and ``rest`` those from this one on.
+    """
+    part, whole = SIMILAR
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 256):
+                block = batch.slice(first, 256)
+                runs = block.column(2).flatten().to_numpy()
+                sizes = block.column(2).value_lengths().to_numpy()
+                rows, position = _repeated(sizes)
+                order = np.lexsort((runs, frequencies[_table_places(runs)], rows))
+                listed = position < (sizes - -(-sizes * part // whole) + 1)[rows]
+                size = sizes[rows[listed]].astype(np.int64)
+                owners = pa.array(rows[listed])
+                yield pa.RecordBatch.from_arrays(
+                    [block.column(0).take(owners), block.column(1).take(owners), pa.array(runs[order[listed]]),
+                     pa.array(size), pa.array(size - position[listed])],
+                    names=["id", "group", "run", "size", "rest"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return sets.select("id", "group", "shingles").mapInArrow(
+        choose, f"id {kind}, group {kind}, run long, size long, rest long")
+
+
+def similar_in_large_bands(sets: DataFrame) -> DataFrame:
+    """Similar pairs of different groups among ``sets`` (id, group, shingles), through the rarest runs they share.
+
+    The first run that two sets share tells how many they can share at most:
+    what is left of the shorter rest. Pairs for which that is too few are not
+    put out.
+    """
+    part, whole = SIMILAR
+    listed = stored(with_rare_runs(sets, run_frequencies(sets)), "rare-runs")
+    mixed = (listed.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low != high").select("run"))
+    left = stored(listed.join(mixed, "run"), "shared-runs")
+    right = left.select("run", F.col("id").alias("b"), F.col("group").alias("other"),
+                        F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
+    enough = F.least("rest", "other_rest") * (part + whole) >= (F.col("size") + F.col("other_size")) * part
+    pairs = (left.join(right, "run").where(F.expr("id < b and group != other") & enough)
+             .select(F.col("id").alias("a"), "b").distinct())
+    return similar_pairs(pairs, sets)
+
+
 def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """The class of every document: ``doc_id``, ``class_id`` and ``kept``.
@@ -243,7 +317,8 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
     documents that share a band, all are compared with the one that shares the
     most bands with others, which links a document to all its copies without
     comparing copies among themselves. Then pairs that no links connect yet are
-    compared as well.
+    compared as well; in large groups only those that share a rare word run, as
+    all similar pairs do.
     """
     named = documents.select(F.col(doc_id).alias("id"), text).where(F.col("id").isNotNull())
     signed = stored(with_signatures(named, text), "signatures")
@@ -263,13 +338,16 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
     links = stored(similar_pairs(pairs, sets), "similar-pairs")
     groups = linked_groups(links)
 
-    grouped = members.select("band", "id").join(groups, "id", "left").select(
-        "band", "id", F.coalesce("group", "id").alias("group"))
+    grouped = members.select("band", "size", "id").join(groups, "id", "left").select(
+        "band", "size", "id", F.coalesce("group", "id").alias("group"))
     mixed = (grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low != high").select("band"))
-    apart = (grouped.join(mixed, "band").join(sets, "id")
+    apart = stored(grouped.join(mixed, "band"), "mixed-bands")
+    small = (apart.where(F.col("size") <= COMPARED_WHOLE).drop("size").join(sets, "id")
              .join(alike.select(F.col("first").alias("id"), "sketch"), "id"))
-    more = stored(similar_across(stored(apart, "mixed-bands")), "similar-pairs")
+    large = apart.where(F.col("size") > COMPARED_WHOLE).select("id", "group").distinct().join(sets, "id")
+    more = stored(similar_across(stored(small, "small-bands")).union(
+        similar_in_large_bands(stored(large, "large-bands"))), "similar-pairs")
     if not more.isEmpty():
         groups = linked_groups(links.union(more))
     classes = signed.select("id", "content").distinct().join(

@@ -131,7 +131,9 @@ def test_a_document_of_repeated_lines_only_is_dropped(spark):
     assert left == {1: (line, 28), 3: ("short", 5), None: (None, None)}
 
 
-def test_near_duplicate_classes_equal_brute_force(spark):
+@pytest.mark.parametrize("compared_whole", [near_dedup.COMPARED_WHOLE, 1])
+def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, compared_whole):
+    monkeypatch.setattr(near_dedup, "COMPARED_WHOLE", compared_whole)
     choose = random.Random(5)
     base = [[f"w{choose.randrange(500)}" for _ in range(choose.choice([3, 30, 80]))] for _ in range(12)]
     texts = []
@@ -159,6 +161,24 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_similar_sets_share_a_rare_run(spark):
+    choose = random.Random(6)
+    common = list(range(1, 81))
+    sets = []
+    for number in range(60):
+        own = choose.sample(range(100, 160), choose.choice([0, 5, 20]))
+        sets.append((number, number, choose.sample(common, choose.choice([70, 80])) + own))
+    sets += [(60, 60, [7]), (61, 61, [7]), (62, 60, [7])]
+    # Spread over all 64 bits, as hashes are.
+    spread = lambda run: (run * 0x9E3779B97F4A7C15) % 2 ** 64 - 2 ** 63
+    rows = spark.createDataFrame([(i, group, [spread(run) for run in runs]) for i, group, runs in sets],
+                                 "id long, group long, shingles array<long>")
+    expected = {(a, b) for a, one, left in sets for b, two, right in sets if a < b and one != two
+                and len(set(left) & set(right)) * 5 >= 4 * len(set(left) | set(right))}
+    assert 0 < len(expected) < 1500
+    assert {(r.a, r.b) for r in near_dedup.similar_in_large_bands(rows).collect()} == expected
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     one, two = ("made up words of one text " * 3, "some other words that are made up " * 3)
     rows = [(2, one), (1, one), (1, one), (None, one), (1, two), (None, two), (None, None)]
