@@ -3,7 +3,8 @@
 Merges are replayed over a corpus of words instead of word by word: an index
 from each possible merge to the places where it applies is worked off in rank
 order, and a merge updates only the pairs next to it. A task takes its texts in
-blocks, so its memory is bounded, and no word leaves the task.
+blocks, so its memory is bounded; words that an earlier block had aren't encoded
+again, and no word leaves the task.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import itertools
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +32,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Text whose words are encoded together in a task.
 BLOCK_BYTES = 5 << 20
+# Encoded words that a task keeps for later blocks before it starts afresh.
+KEPT_WORDS = 300_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -165,12 +170,9 @@ def _encode_alone(word: bytes, table: MergeTable) -> np.ndarray:
     return ids
 
 
-class _Numbers(dict):
+def _numbers() -> dict[str, int]:
     """Numbers words in the order in which they turn up."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
+    return defaultdict(itertools.count().__next__)
 
 
 def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -183,13 +185,13 @@ def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return runs
 
 
-def _split_at_spaces(texts: pa.Array) -> tuple[_Numbers, list[np.ndarray]]:
+def _split_at_spaces(texts: pa.Array) -> tuple[dict[str, int], list[np.ndarray]]:
     """Cut texts before each space; the distinct parts, and the part numbers of each text.
 
     The split pattern never matches across such a cut, unless white space
     stands before the space. A text with that is one part.
     """
-    parts, found = _Numbers(), []
+    parts, found = _numbers(), []
     for text in texts:
         text = text.as_py() or ""
         cut = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
@@ -201,19 +203,66 @@ def _split_at_spaces(texts: pa.Array) -> tuple[_Numbers, list[np.ndarray]]:
     return parts, found
 
 
-def encode_texts(texts: pa.Array, split: regex.Pattern, table: MergeTable) -> Iterator[pa.Array]:
+def _words_of(parts: list[str], split: regex.Pattern, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in ``words`` of all words, part after part, and each part's count.
+
+    Parts that begin with a space and don't end in white space are split as one
+    text, since no match crosses from one to the next.
+    """
+    joins = np.fromiter((part[:1] == " " and not part[-1:].isspace() for part in parts), bool, len(parts))
+    joined = list(itertools.compress(parts, joins))
+    matches = split.findall("".join(joined))
+    ends = np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined)))
+    match_ends = np.cumsum(np.fromiter(map(len, matches), np.int64, len(matches)))
+    last = np.searchsorted(match_ends, ends)
+    if len(ends) and not (last[-1] < len(matches) and (match_ends[last] == ends).all()):
+        joins[:] = False  # a pattern that leaves characters out doesn't tell where a part ends
+        matches, last = [], last[:0]
+    counts = np.zeros(len(parts), np.int64)
+    counts[joins] = np.diff(last, prepend=-1)
+    numbers = np.fromiter(map(words.__getitem__, matches), np.int64, len(matches))
+    others = [[words[word] for word in split.findall(part)] for part in itertools.compress(parts, ~joins)]
+    counts[~joins] = np.fromiter(map(len, others), np.int64, len(others))
+    placed = np.empty(len(numbers) + sum(map(len, others)), np.int64)
+    from_joined = np.repeat(joins, counts)
+    placed[from_joined] = numbers
+    placed[~from_joined] = np.fromiter(itertools.chain.from_iterable(others), np.int64)
+    return placed, counts
+
+
+class EncodedWords:
+    """Token ids of the words met so far; blocks share them, so that only new words are encoded."""
+
+    def __init__(self, table: MergeTable):
+        self.table = table
+        self._clear()
+
+    def _clear(self) -> None:
+        self.numbers = _numbers()
+        self.ids, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def encode(self, parts: list[str], split: regex.Pattern) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, one after the other, and where each part's ids end."""
+        if len(self.numbers) > KEPT_WORDS:
+            self._clear()
+        known = len(self.numbers)
+        words, in_part = _words_of(parts, split, self.numbers)
+        ids, lengths = replay_merges(
+            [word.encode() for word in itertools.islice(self.numbers, known, None)], self.table)
+        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        found = self.lengths[words]
+        word_ends = np.concatenate([[0], np.cumsum(found)])
+        return (self.ids[_gather((np.cumsum(self.lengths) - self.lengths)[words], found)],
+                word_ends[np.cumsum(in_part)])
+
+
+def encode_texts(texts: pa.Array, split: regex.Pattern, words: EncodedWords) -> Iterator[pa.Array]:
     """Token ids of every text, block by block."""
     for block in text_blocks(texts, BLOCK_BYTES):
         parts, found = _split_at_spaces(texts.slice(block.first, block.last - block.first))
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        words = _Numbers()
-        in_part = [[words[word] for word in split.findall(part)] for part in parts]
-        word_ids, lengths = replay_merges([word.encode() for word in words], table)
-        part_words = np.fromiter((w for numbers in in_part for w in numbers), np.int64)
-        part_ids = word_ids[_gather((np.cumsum(lengths) - lengths)[part_words], lengths[part_words])]
-        word_ends = np.concatenate([[0], np.cumsum(lengths[part_words])])
-        part_ends = np.cumsum(np.fromiter(map(len, in_part), np.int64, len(in_part)))
-        bounds = np.concatenate([[0], word_ends[part_ends]]).astype(np.int32)
+        part_ids, part_ends = words.encode(list(parts), split)
+        bounds = np.concatenate([[0], part_ends]).astype(np.int32)
         numbers = np.concatenate(found)
         lengths = np.diff(bounds)[numbers]
         ids = part_ids[_gather(bounds[numbers], lengths)]
@@ -235,12 +284,12 @@ def with_token_ids(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "
                        F.array().cast("array<int>").alias(ids)).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = merge_table(shared.value)
+        words = EncodedWords(merge_table(shared.value))
         split = regex.compile(pattern)
         for batch in batches:
             at = 0
             texts = batch.column(batch.schema.get_field_index(text))
-            for encoded in encode_texts(texts, split, table):
+            for encoded in encode_texts(texts, split, words):
                 rows = batch.slice(at, len(encoded))
                 at += len(encoded)
                 yield pa.RecordBatch.from_arrays(

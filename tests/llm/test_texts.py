@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -46,6 +47,21 @@ def test_encoding_equals_the_public_library_and_decodes_back(spark):
         assert bytes(row.decoded).decode() == (row.text or "") and row.hash == "own"
 
 
+def test_a_word_is_encoded_once_for_all_blocks_of_a_task(monkeypatch):
+    merged, replay = [], bpe.replay_merges
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 20)
+    monkeypatch.setattr(bpe, "replay_merges", lambda words, table: merged.extend(words) or replay(words, table))
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE))
+    known = bpe.EncodedWords(bpe.merge_table(ranks))
+    texts = pa.array(["green apples", "red apples", "green pears", "red  green pears "] * 3)
+    blocks = list(bpe.encode_texts(texts, bpe.regex.compile(bpe.SPLIT_PATTERN), known))
+    assert len(blocks) > 1 and len(merged) == len(set(merged))
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
+                                mergeable_ranks=bpe.parse_ranks(ranks))
+    assert [ids for block in blocks for ids in block.to_pylist()] == [
+        library.encode_ordinary(text) for text in texts.to_pylist()]
+
+
 def test_token_counts_equal_the_public_library(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE), "rb") as file:
         model = file.read()
