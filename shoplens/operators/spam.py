@@ -11,6 +11,9 @@ executors; only the fitted vocabulary and weights live in the model.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
@@ -18,6 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions import WORD_TOKEN_PATTERN, word_tokens
 
@@ -100,20 +104,32 @@ def spam_vocabulary(corpus: DataFrame) -> DataFrame:
     return docs.join(totals, "term").select("term", "doc_count", "term_count")
 
 
+_COUNTED_TERMS = T.ArrayType(T.StructType([T.StructField("term", T.StringType()),
+                                           T.StructField("term_count", T.LongType())]))
+
+
+@F.arrow_udf(_COUNTED_TERMS)
+def _counted(tokens: pa.Array) -> pa.Array:
+    """Each row's different tokens with their counts."""
+    terms = tokens.flatten().dictionary_encode()
+    size = max(1, len(terms.dictionary))
+    rows = pc.list_parent_indices(tokens).to_numpy(zero_copy_only=False).astype(np.int64)
+    pairs, counts = np.unique(rows * size + terms.indices.to_numpy(zero_copy_only=False), return_counts=True)
+    offsets = np.searchsorted(pairs, np.arange(len(tokens) + 1) * size)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
+        [terms.dictionary.take(pa.array(pairs % size)), pa.array(counts, pa.int64())], names=["term", "term_count"]))
+
+
 def term_counts(texts: DataFrame, vocabulary: DataFrame, text_col: str = "full_text") -> DataFrame:
     """Per input row and vocabulary term in it: the term's count in that row.
 
-    Rows keep their identity through a generated row id, so repeated input
-    rows give repeated output rows. Terms outside the vocabulary are ignored.
-    Counting is keyed by (row id, term) only; the text is joined back by row
-    id, so a long text crosses the shuffle once, not once per distinct term.
+    Repeated input rows give repeated output rows. Terms outside the vocabulary
+    are ignored. A row's terms are counted within the row, so no task holds the
+    terms of many rows. The vocabulary is sent to all tasks, as a model's is.
     """
-    rows = (texts.where(F.col(text_col).isNotNull())
-            .select(F.monotonically_increasing_id().alias("_row"), text_col))
-    terms = rows.select("_row", F.explode(word_tokens(text_col)).alias("term"))
-    known = terms.join(vocabulary.select("term"), "term", "left_semi")
-    counts = known.groupBy("_row", "term").agg(F.count(F.lit(1)).alias("term_count"))
-    return counts.join(rows, "_row").select(text_col, "term", "term_count")
+    rows = texts.where(F.col(text_col).isNotNull()).select(text_col, _counted(word_tokens(text_col)).alias("_terms"))
+    return rows.select(text_col, F.inline("_terms")).join(
+        F.broadcast(vocabulary.select("term")), "term", "left_semi").select(text_col, "term", "term_count")
 
 
 def classification_metrics(predictions: DataFrame, label: str = "label",

@@ -107,3 +107,11 @@ def test_verdict_reasons_are_exact_before_the_model(spark, sf001, name):
         assert counts.get(reason, 0) == exact.get(reason, 0)
     assert counts.get("spam", 0) + counts.get(None, 0) == exact.get(None, 0)
     assert judged.where("(drop_reason IS NULL) != (result = 'Ok')").count() == 0
+
+
+def test_terms_are_counted_within_their_row(spark):
+    texts = spark.createDataFrame([("free free money",), ("free free money",), ("Don't",), (None,), ("",)], "full_text string")
+    vocabulary = spark.createDataFrame([("free",), ("don",), ("unused",)], "term string")
+    counts = spam.term_counts(texts, vocabulary)
+    assert sorted(map(tuple, counts.collect())) == [("Don't", "don", 1)] + [("free free money", "free", 2)] * 2
+    assert "Aggregate" not in counts._jdf.queryExecution().optimizedPlan().toString()
