@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import utc_day
@@ -62,15 +62,29 @@ def traffic_totals(views: DataFrame) -> DataFrame:
     """Views and viewers per day and device type, per day, per device type and overall.
 
     ``level`` tells subtotals from groups whose day or device type is NULL. Views
-    are counted per IP first, so the four levels are made from far fewer rows.
+    are counted per IP first, so the four levels are made from far fewer rows. Each
+    IP is then marked where it comes first in a group, so that no level has to
+    hold its different IPs.
     """
     per_ip = views.groupBy(utc_day("timestamp").alias("day"), "device_type", "user_ip").agg(
         F.count("*").alias("n"))
-    level = (F.when(F.grouping("day") + F.grouping("device_type") == 0, "day_device")
-             .when(F.grouping("day") == 0, "day").when(F.grouping("device_type") == 0, "device")
-             .otherwise("total"))
-    return per_ip.cube("day", "device_type").agg(
-        level.alias("level"), F.sum("n").alias("views_count"), F.count_distinct("user_ip").alias("viewers_count")
+
+    def first(group: list[str], order: list[str]) -> Column:
+        place = F.row_number().over(Window.partitionBy("user_ip", *group).orderBy(*order))
+        return ((place == 1) & F.col("user_ip").isNotNull()).cast("long")
+
+    marked = (per_ip.withColumn("in_all", first([], ["day", "device_type"]))
+              .withColumn("in_day", first(["day"], ["device_type"]))
+              .withColumn("in_device", first(["device_type"], ["day"]))
+              .withColumn("in_both", F.col("user_ip").isNotNull().cast("long")))
+
+    def by_level(both: Column, day: Column, device: Column, total: Column) -> Column:
+        return (F.when(F.grouping("day") + F.grouping("device_type") == 0, both)
+                .when(F.grouping("day") == 0, day).when(F.grouping("device_type") == 0, device).otherwise(total))
+
+    return marked.cube("day", "device_type").agg(
+        by_level(*map(F.lit, ("day_device", "day", "device", "total"))).alias("level"), F.sum("n").alias("views_count"),
+        by_level(*map(F.sum, ("in_both", "in_day", "in_device", "in_all"))).alias("viewers_count")
     ).select("level", "day", "device_type", "views_count", "viewers_count")
 
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import also_viewed, bursts, facts, visitors
+from shoplens.operators import also_viewed, bursts, facts, reports, visitors
 from shoplens.operators.components import linked_groups
 from shoplens.functions import utc_day
 from shoplens.plans import blocking
@@ -240,3 +240,16 @@ def test_a_catalog_with_mixed_line_endings_keeps_every_row(spark, scratch):
         file.writelines(lines)
     assert sorted(map(tuple, read_items(spark, scratch).collect())) == [
         ("1", "a", 'two\nlines, "quoted"', "5"), ("2", "b", None, None), ("3", "c", "d", None), ("4", "é", "d", "7")]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_traffic_totals_hold_no_ips_per_level(spark):
+    rows = [view("a", ip, day * 86_400, kind=kind) for ip in ("x", "y", None) for day in (0, 1) for kind in ("tv", None)]
+    totals = reports.traffic_totals(views_of(spark, rows))
+    assert {(r.level, r.views_count, r.viewers_count) for r in totals.collect()} == {
+        ("day_device", 3, 2), ("day", 6, 2), ("device", 6, 2), ("total", 12, 2)}
+    expand = next(line for line in plan_of(totals).splitlines() if "Expand" in line)
+    assert "user_ip" not in expand
