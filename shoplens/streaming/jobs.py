@@ -91,7 +91,7 @@ def start_view_filter(views: DataFrame, blocklist_path: str, handoff: str, check
 def start_archive(spark: SparkSession, handoff: str, schema: T.StructType, archive: str,
                   checkpoint: str, available_now: bool = False,
                   interval: str = "10 seconds") -> StreamingQuery:
-    """Archive hand-off rows as JSON lines in UTC year/month/day/hour folders.
+    """Archive hand-off rows as JSON lines, gzipped, in UTC year/month/day/hour folders.
 
     The file sink records committed files in its own log, so the archive
     holds every row exactly once across restarts. NULL-time rows go to the
@@ -99,7 +99,7 @@ def start_archive(spark: SparkSession, handoff: str, schema: T.StructType, archi
     """
     rows = read_handoff(spark, handoff, schema)
     writer = (with_hour_folders(rows).writeStream.format("json")
-              .option("path", archive).option("timestampFormat", ARCHIVE_TIME_FORMAT)
+              .option("path", archive).option("timestampFormat", ARCHIVE_TIME_FORMAT).option("compression", "gzip")
               .partitionBy("year", "month", "day", "hour").outputMode("append"))
     return _start(writer, checkpoint, available_now, interval)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import ranking
 from shoplens.plans.blocking import refresh_from_archive
@@ -228,3 +229,13 @@ def test_event_streams_read_whole_and_fractional_seconds(spark, scratch):
                    ("views", "8", None, second.replace(microsecond=250), None),
                    ("reviews", "7", None, None, "c\nd")}
     assert spark.read.parquet(f"{scratch}/events").count() == 3
+
+
+def test_streamed_archives_are_compressed(spark, scratch):
+    views = spark.createDataFrame([("a", "x", "other", "1", None, None)] * 3, VIEW_EVENT_SCHEMA)
+    write_batch_once(views, f"{scratch}/handoff", 0)
+    jobs.start_archive(spark, f"{scratch}/handoff", VIEW_EVENT_SCHEMA, f"{scratch}/archive", f"{scratch}/ck",
+                       available_now=True).awaitTermination()
+    archived = jobs.read_archive_rows(spark, f"{scratch}/archive", VIEW_EVENT_SCHEMA)
+    names = archived.select(F.input_file_name()).collect()
+    assert len(names) == 3 and all(name.endswith(".json.gz") for name, in names)
