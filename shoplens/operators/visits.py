@@ -25,23 +25,44 @@ def view_sessions(views: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> D
     Views without IP, device or time are left out. Columns: the visitor,
     ``session_start``, ``session_end``, ``views_count`` and ``items_count``,
     the number of different items.
+
+    Only what lies within the gap of midnight is followed across days; all other
+    visits are complete within the task that has the visitor's day.
     """
     visitor, gap = ["user_ip", "device_id"], gap_seconds * 1_000_000
     at = F.unix_micros("timestamp")
     rows = views.dropna(subset=[*visitor, "timestamp"]).select(
         *visitor, "item_id", at.alias("at"), F.floor(at / _DAY_MICROS).alias("day"))
     in_day = Window.partitionBy(*visitor, "day").orderBy("at")
-    parts = rows.withColumn("opened", _opened("at", F.lag("at").over(in_day), gap)).withColumn(
-        "part", F.max("opened").over(in_day))
-    items = parts.groupBy(*visitor, "part", "item_id").agg(
+    whole_day = Window.partitionBy(*visitor, "day")
+    parts = (rows.withColumn("opened", _opened("at", F.lag("at").over(in_day), gap))
+             .withColumn("part", F.max("opened").over(in_day))
+             .withColumn("last_part", F.max("opened").over(whole_day))
+             .withColumn("day_last", F.max("at").over(whole_day)))
+    midnight = F.col("day") * _DAY_MICROS
+    at_midnight = (F.col("part") - midnight < gap) | (
+        (F.col("part") == F.col("last_part")) & (midnight + _DAY_MICROS - F.col("day_last") < gap))
+
+    # Rows of a part in order of item: a hash table of all its items would take more memory.
+    by_item = Window.partitionBy(*visitor, "day", "part").orderBy("item_id")
+    whole_part = Window.partitionBy(*visitor, "day", "part")
+    new_item = F.col("item_id").isNotNull() & ~F.lag("item_id").over(by_item).eqNullSafe(F.col("item_id"))
+    whole = (parts.where(~at_midnight).select(*visitor, "day", "part", "item_id", "at")
+             .withColumn("new_item", new_item).withColumn("place", F.row_number().over(by_item))
+             .withColumn("last", F.max("at").over(whole_part)).withColumn("views_count", F.count("*").over(whole_part))
+             .withColumn("items_count", F.count_if("new_item").over(whole_part)).where("place = 1")
+             .select(*visitor, F.col("part").alias("session"), "last", "views_count", "items_count"))
+
+    cut = parts.where(at_midnight).groupBy(*visitor, "part", "item_id").agg(
         F.max("at").alias("last"), F.count("*").alias("views_count"))
     across = Window.partitionBy(*visitor).orderBy("part")
-    sessions = (items.groupBy(*visitor, "part").agg(F.max("last").alias("last"))
+    sessions = (cut.groupBy(*visitor, "part").agg(F.max("last").alias("last"))
                 .withColumn("opened", _opened("part", F.lag("last").over(across), gap))
                 .select(*visitor, "part", F.max("opened").over(across).alias("session")))
-    return items.join(sessions, [*visitor, "part"]).groupBy(*visitor, "session").agg(
+    joined = cut.join(sessions, [*visitor, "part"]).groupBy(*visitor, "session").agg(
         F.max("last").alias("last"), F.sum("views_count").alias("views_count"),
-        F.count_distinct("item_id").alias("items_count")).select(
+        F.count_distinct("item_id").alias("items_count"))
+    return whole.union(joined).select(
         *visitor, F.timestamp_micros("session").alias("session_start"),
         F.timestamp_micros("last").alias("session_end"), "views_count", "items_count")
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import also_viewed, bursts, facts, reports, visitors
+from shoplens.operators import also_viewed, bursts, facts, reports, visitors, visits
 from shoplens.operators.components import linked_groups
 from shoplens.functions import utc_day
 from shoplens.plans import blocking
@@ -246,6 +246,33 @@ def plan_of(df):
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
+@pytest.mark.parametrize("gap", [600, 1800, 100_000])
+def test_visits_equal_following_each_visitor_and_join_only_those_at_midnight(spark, gap):
+    choose = random.Random(gap)
+    rows = [view(choose.choice(["a", "b", "c", None]), choose.choice(["x", "y", None]),
+                 choose.choice([86_400 * choose.randint(1, 3) + choose.randint(-2500, 2500), choose.randint(0, 300_000)]),
+                 choose.choice(["1", "2"])) for _ in range(600)]
+    expected, seen = set(), defaultdict(list)
+    for item, ip, _, device, time, _ in rows:
+        if ip is not None:
+            seen[ip, device].append((time, item))
+    for visitor, looks in seen.items():
+        looks.sort(key=lambda look: look[0])
+        starts = [i for i, look in enumerate(looks)
+                  if not i or (look[0] - looks[i - 1][0]).total_seconds() >= gap] + [len(looks)]
+        for first, end in zip(starts, starts[1:]):
+            visit = looks[first:end]
+            expected.add((*visitor, visit[0][0].timestamp(), visit[-1][0].timestamp(), len(visit),
+                          len({item for _, item in visit if item is not None})))
+    found = visits.view_sessions(views_of(spark, rows), gap)
+    assert sorted((r[0], r[1], r[2].timestamp(), r[3].timestamp(), r[4], r[5]) for r in found.collect()) == sorted(expected)
+    union = found._jdf.queryExecution().optimizedPlan()
+    while union.nodeName() != "Union":
+        union = union.children().apply(0)
+    complete_in_a_day = union.children().apply(0).toString()
+    assert "Join" not in complete_in_a_day and "Aggregate" not in complete_in_a_day
+
+
 def test_traffic_totals_hold_no_ips_per_level(spark):
     rows = [view("a", ip, day * 86_400, kind=kind) for ip in ("x", "y", None) for day in (0, 1) for kind in ("tv", None)]
     totals = reports.traffic_totals(views_of(spark, rows))
