@@ -58,9 +58,9 @@ def with_hour_folders(events: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def archive_events(events: DataFrame, path: str, ts: str = "timestamp") -> None:
-    """Append events as JSON lines in year/month/day/hour folders of ``ts``."""
+    """Append events as JSON lines, gzipped, in year/month/day/hour folders of ``ts``."""
     (with_hour_folders(events, ts).write.mode("append")
-     .partitionBy("year", "month", "day", "hour")
+     .partitionBy("year", "month", "day", "hour").option("compression", "gzip")
      .option("timestampFormat", ARCHIVE_TIME_FORMAT).json(path))
 
 

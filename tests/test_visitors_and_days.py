@@ -280,3 +280,9 @@ def test_traffic_totals_hold_no_ips_per_level(spark):
         ("day_device", 3, 2), ("day", 6, 2), ("device", 6, 2), ("total", 12, 2)}
     expand = next(line for line in plan_of(totals).splitlines() if "Expand" in line)
     assert "user_ip" not in expand
+
+
+def test_event_archives_are_compressed(spark, scratch):
+    archive_events(views_of(spark, [view("a", "x", 0), view("b", None, None)]), f"{scratch}/archive")
+    files = sinks.read_archive(spark, f"{scratch}/archive", VIEW_EVENT_SCHEMA).select(F.input_file_name()).collect()
+    assert len(files) == 2 and all(name.endswith(".json.gz") for name, in files)
