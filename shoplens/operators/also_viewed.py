@@ -1,62 +1,87 @@
 """Items that the same visitors viewed.
 
-Pairs of items are counted per visitor, which is cheap while a visitor has seen
-few items. A crawler that has seen the whole catalog would alone add a pair for
-each two items of it. Such visitors are counted for whole blocks of items at a
-time instead, by multiplying matrices that say who has seen what, and their
-counts are added to those of the others before anything is ranked.
+Items are numbered and dealt out to blocks. A task counts for the items of one
+block how many visitors they share with every other item, in a matrix of bounded
+size. It receives a visitor's items once, not each pair of them, and keeps only
+the best partners of an item. So the pairs themselves, of which there are many
+more than views, are never stored or sent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.sinks.files import stored
+
 DEFAULT_K = 10
-# Visitors with more different items than this are counted by blocks. There is at most one of them
-# for as many rows, so a task can hold a bit for each and each item of two blocks.
+# Visitors with more different items than this are counted one at a time.
 MANY_ITEMS = 500
-BLOCK_ITEMS = 1024
-_VISITORS_AT_ONCE = 4096
+# A block has at most this many items, and fewer if its matrix would have more cells than the number below.
+BLOCK_ITEMS = 512
+_CELLS = 1 << 24
+_PAIRS_AT_ONCE = 1 << 21
+_MOST_TASKS = 2000
+# Spark's increasing ids hold the partition above these bits, and the place in it below.
+_PLACE_BITS = 33
 
 
-def _best_per_item(counts: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("item_id").orderBy(F.desc("viewers_count"), "also_viewed_id")
-    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "item_id", F.col("rank").cast("int").alias("rank"), "also_viewed_id", "viewers_count")
+def _numbered(items: DataFrame) -> tuple[DataFrame, int]:
+    """Items with numbers from 0 on in string order, and how many there are."""
+    placed = stored(items.orderBy("item_id").withColumn("place", F.monotonically_increasing_id()), "items")
+    part = F.shiftright("place", _PLACE_BITS)
+    sizes = {row.part: row.size for row in placed.groupBy(part.alias("part")).agg(F.count("*").alias("size")).collect()}
+    starts = [0, *accumulate(sizes.get(n, 0) for n in range(max(sizes, default=-1) + 1))]
+    start = F.element_at(F.array(*map(F.lit, starts)), part.cast("int") + 1)
+    place = F.col("place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return placed.select("item_id", (start + place).cast("int").alias("number")), starts[-1]
 
 
-def _seen_by(lists: pd.Series, places: np.ndarray, count: int, first: int) -> np.ndarray:
-    """Which of the visitors from number ``first`` on have seen each item, as a matrix of 0 and 1."""
-    seen = np.zeros((count, _VISITORS_AT_ONCE), np.float32)
-    for place, visitors in zip(places, lists):
-        mine = visitors[(visitors >= first) & (visitors < first + _VISITORS_AT_ONCE)]
-        seen[place, mine - first] = 1
-    return seen
+def _count(counts: np.ndarray, lists: pa.Array, block: int, blocks: int, many_items: int) -> None:
+    """Add the visitors whose items are given in ``lists`` to the counts of one block's items with all others."""
+    numbers = lists.flatten().to_numpy()
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    for visitor in np.flatnonzero(sizes > many_items):
+        seen = numbers[starts[visitor]: starts[visitor] + sizes[visitor]]
+        counts[np.ix_(seen[seen % blocks == block] // blocks, seen)] += 1
+    own = np.flatnonzero((numbers % blocks == block) & np.repeat(sizes <= many_items, sizes))
+    visitors = np.searchsorted(starts + sizes, own, "right")
+    pairs = np.cumsum(sizes[visitors])
+    cuts = np.searchsorted(pairs, np.arange(_PAIRS_AT_ONCE, pairs[-1], _PAIRS_AT_ONCE)) if len(own) else []
+    for mine, whose in zip(np.split(own, cuts), np.split(visitors, cuts)):
+        often = sizes[whose]
+        others = np.arange(often.sum()) + np.repeat(starts[whose] - (np.cumsum(often) - often), often)
+        cells = np.repeat(numbers[mine].astype(np.int64) // blocks * counts.shape[1], often) + numbers[others]
+        np.add.at(counts.reshape(-1), cells, 1)
 
 
-def _best_in_block(k: int):
-    def best(counted: pd.DataFrame, seen: pd.DataFrame) -> pd.DataFrame:
-        """The best ``k`` partners in one block for each item of another."""
-        rows, columns = seen[seen["asks"]], seen[~seen["asks"]]
-        items, at = np.unique(np.concatenate([rows["item"], counted["item_id"]]).astype(object), return_inverse=True)
-        others, other_at = np.unique(np.concatenate([columns["item"], counted["also_viewed_id"]]).astype(object),
-                                     return_inverse=True)
-        counts = np.zeros((len(items), len(others)), np.int64)
-        last = max((visitors[-1] for visitors in rows["visitors"]), default=-1)
-        for first in range(0, last + 1, _VISITORS_AT_ONCE):
-            counts += (_seen_by(rows["visitors"], at[:len(rows)], len(items), first)
-                       @ _seen_by(columns["visitors"], other_at[:len(columns)], len(others), first).T).astype(np.int64)
-        np.add.at(counts, (at[len(rows):], other_at[len(columns):]), counted["viewers_count"].to_numpy(np.int64))
-        counts[items[:, None] == others[None, :]] = 0
-        # Counts and places in one number: of equal counts the smaller id comes first.
-        order = counts * len(others) + np.arange(len(others))[::-1]
-        top = np.argpartition(-order, min(k, len(others)) - 1, axis=1)[:, :k]
-        found = pd.DataFrame({"item_id": np.repeat(items, top.shape[1]), "also_viewed_id": others[top.ravel()],
-                              "viewers_count": np.take_along_axis(counts, top, axis=1).ravel()})
-        return found[found["viewers_count"] > 0]
+def _best_of_block(items: int, blocks: int, k: int, many_items: int):
+    def best(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best partners of each item of a block."""
+        block = key[0].as_py()
+        counts = np.zeros((-(-(items - block) // blocks), items), np.int32)
+        for batch in batches:
+            _count(counts, batch.column("numbers"), block, blocks, many_items)
+        for row, shared in enumerate(counts):
+            number = row * blocks + block
+            shared[number] = 0
+            others = np.flatnonzero(shared)
+            # Counts and places in one number: of equal counts the smaller id comes first.
+            order = others - shared[others].astype(np.int64) * items
+            if len(others) > k:
+                nearest = np.argpartition(order, k - 1)[:k]
+                others, order = others[nearest], order[nearest]
+            others = others[np.argsort(order)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(others), number, np.int32)), pa.array(np.arange(1, len(others) + 1, dtype=np.int32)),
+                 pa.array(others.astype(np.int32)), pa.array(shared[others].astype(np.int64))],
+                names=["number", "rank", "other", "viewers_count"])
     return best
 
 
@@ -67,31 +92,14 @@ def also_viewed_items(views: DataFrame, k: int = DEFAULT_K, many_items: int = MA
     smaller id in string order. Views without IP or item are left out.
     """
     seen = views.dropna(subset=["user_ip", "item_id"]).select("user_ip", "item_id").distinct()
-    items_seen = seen.groupBy("user_ip").agg(F.count("*").alias("items"))
-    busy = items_seen.where(F.col("items") > many_items).select("user_ip")
-    few = seen.join(busy, "user_ip", "left_anti")
-    pairs = (few.alias("a").join(few.alias("b"), "user_ip").where("a.item_id < b.item_id")
-             .groupBy(F.col("a.item_id").alias("one"), F.col("b.item_id").alias("two"))
-             .agg(F.count("*").alias("viewers_count")))
-    both = F.explode(F.array(F.struct(F.col("one").alias("item_id"), F.col("two").alias("also_viewed_id")),
-                             F.struct(F.col("two").alias("item_id"), F.col("one").alias("also_viewed_id"))))
-    counted = pairs.select(both.alias("pair"), "viewers_count").select("pair.*", "viewers_count")
-
-    numbered = busy.withColumn("visitor", (F.row_number().over(Window.orderBy("user_ip")) - 1).cast("int"))
-    seen_by_busy = seen.join(numbered, "user_ip").groupBy("item_id").agg(
-        F.sort_array(F.collect_list("visitor")).alias("visitors"))
-    items = seen_by_busy.count()
-    if not items:
-        return _best_per_item(counted, k)
-    blocks = -(-items // BLOCK_ITEMS)
-    block = lambda item: F.pmod(F.xxhash64(item), F.lit(blocks))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    asking = seen_by_busy.select(block("item_id").alias("block"), every.alias("other"), F.lit(True).alias("asks"),
-                                 F.col("item_id").alias("item"), "visitors")
-    asked = seen_by_busy.select(every.alias("block"), block("item_id").alias("other"), F.lit(False).alias("asks"),
-                                F.col("item_id").alias("item"), "visitors")
-    placed = counted.select(block("item_id").alias("block"), block("also_viewed_id").alias("other"),
-                            "item_id", "also_viewed_id", "viewers_count")
-    found = placed.groupBy("block", "other").cogroup(asking.union(asked).groupBy("block", "other")).applyInPandas(
-        _best_in_block(k), "item_id string, also_viewed_id string, viewers_count long")
-    return _best_per_item(found, k)
+    items, count = _numbered(seen.select("item_id").distinct())
+    blocks = max(1, -(-count // max(1, min(BLOCK_ITEMS, _CELLS // max(1, count)))))
+    visitors = seen.join(items, "item_id").groupBy("user_ip").agg(F.collect_list("number").alias("numbers")).where(
+        F.size("numbers") > 1)
+    asked = visitors.select(F.explode(F.array_distinct(F.transform("numbers", lambda n: n % blocks))).alias("block"),
+                            "numbers")
+    # A given number of partitions, since adaptive execution would put blocks with few bytes but much to count together.
+    found = asked.repartition(min(4 * blocks, _MOST_TASKS), "block").groupBy("block").applyInArrow(
+        _best_of_block(count, blocks, k, many_items), "number int, rank int, other int, viewers_count long")
+    others = items.select(F.col("number").alias("other"), F.col("item_id").alias("also_viewed_id"))
+    return found.join(items, "number").join(others, "other").select("item_id", "rank", "also_viewed_id", "viewers_count")

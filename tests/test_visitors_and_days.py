@@ -53,6 +53,17 @@ def test_also_viewed_equals_counting_pairs(spark, monkeypatch, many_items):
     assert {tuple(row) for row in found.collect()} == expected
 
 
+def test_also_viewed_counts_in_small_portions_without_joining_visitors_to_themselves(spark, monkeypatch):
+    monkeypatch.setattr(also_viewed, "_CELLS", 12)
+    monkeypatch.setattr(also_viewed, "_PAIRS_AT_ONCE", 2)
+    rows = [view(item, ip, 0) for ip, items in {"a": "1234", "b": "124", "c": "45", "d": "6"}.items() for item in items]
+    found = also_viewed.also_viewed_items(views_of(spark, rows), k=2)
+    assert {tuple(row) for row in found.collect()} == {
+        ("1", 1, "2", 2), ("1", 2, "4", 2), ("2", 1, "1", 2), ("2", 2, "4", 2), ("3", 1, "1", 1), ("3", 2, "2", 1),
+        ("4", 1, "1", 2), ("4", 2, "2", 2), ("5", 1, "4", 1)}
+    assert "Join Inner, (user_ip" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_burst_is_found_whatever_comes_later(spark):
     burst = [view("1", "hidden", 3599.5 + k * 0.2) for k in range(5)]  # across a full hour
     rows = burst + [view("1", "hidden", 90_000)] + [view("1", "slow", k) for k in range(50)]
