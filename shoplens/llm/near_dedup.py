@@ -14,9 +14,11 @@ Documents that agree on a band of coordinates are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,10 @@ BAND_ROWS = 5
 MOST_DIFFERING = 50
 # In bands of more documents, only those that share one of their rarest word runs are compared.
 COMPARED_WHOLE = 64
-# The table that tells common word runs from rare ones has 2 ** 18 places at every size of the corpus.
-_TABLE_BITS = 18
+# The table that tells common word runs from rare ones has 2 ** 20 places at every size of the corpus.
+_TABLE_BITS = 20
+# It is added up in so many parts.
+_TABLE_PARTS = 256
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Chances that a strip cell of area 1 receives at most 0, 1, 2, ... darts.
 _AT_MOST = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
@@ -236,40 +240,68 @@ def _table_places(runs: np.ndarray) -> np.ndarray:
     return (runs.view(np.uint64) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
-def run_frequencies(sets: DataFrame) -> np.ndarray:
-    """About how often word runs occur in ``sets``: counts in a table of fixed size, into which their hashes point."""
+def run_frequencies(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """About how often word runs occur that different groups share: places of a table of fixed size, and counts.
+
+    The hash of a run points to its place. Places to which runs of a single
+    group point are left out.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << _TABLE_BITS, np.int64)
+        often = np.zeros(1 << _TABLE_BITS, np.int64)
+        low = np.full(len(often), np.iinfo(np.int64).max)
+        high = np.full(len(often), np.iinfo(np.int64).min)
         for batch in batches:
-            table += np.bincount(_table_places(batch.column(0).flatten().to_numpy()), minlength=len(table))
-        used = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], names=["place", "often"])
-
-    counts = sets.select("shingles").mapInArrow(count, "place long, often long").groupBy("place").agg(
-        F.sum("often").alias("often")).toArrow()
-    table = np.zeros(1 << _TABLE_BITS, np.int64)
-    table[counts["place"].to_numpy()] = counts["often"].to_numpy()
-    return table
-
-
-def with_rare_runs(sets: DataFrame, frequencies: np.ndarray) -> DataFrame:
+            places = _table_places(batch.column(1).flatten().to_numpy())
+            groups = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            often += np.bincount(places, minlength=len(often))
+            np.minimum.at(low, places, groups)
+            np.maximum.at(high, places, groups)
+        used = np.flatnonzero(often)
+        bounds = np.searchsorted(used, np.arange(_TABLE_PARTS + 1) * (len(often) // _TABLE_PARTS))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(_TABLE_PARTS)), *(_lists(x, bounds) for x in (used, often[used], low[used], high[used]))],
+            names=["part", "place", "often", "low", "high"])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        places, often, low, high = (pc.list_flatten(part[name]).to_numpy() for name in ("place", "often", "low", "high"))
+        order = np.argsort(places)
+        places, first = np.unique(places[order], return_index=True)
+        shared = np.minimum.reduceat(low[order], first) != np.maximum.reduceat(high[order], first)
+        often = np.add.reduceat(often[order], first)
+        return pa.table([_lists(x[shared], np.array([0, shared.sum()])) for x in (places, often)],
+                        names=["place", "often"])
+
+    lists = "place array<long>, often array<long>"
+    found = sets.select(F.xxhash64("group"), "shingles").mapInArrow(
+        count, f"part long, {lists}, low array<long>, high array<long>").groupBy("part").applyInArrow(
+        add_up, lists).toArrow()
+    return pc.list_flatten(found["place"]).to_numpy(), pc.list_flatten(found["often"]).to_numpy()
+
+
+def with_rare_runs(sets: DataFrame, frequencies: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``id``, ``group`` and ``run`` for as many of its rarest runs of each set as similar sets can't all lack.
 
     A similar set holds at least 4 / 5 of the runs. So if both list the others
-    and one more, in the same order, they list one in common. ``size`` counts
-    the runs of the set, and ``rest`` those from this one on.
+    and one more, in the same order, they list one in common. Runs that only
+    one group has come first in that order and are not put out, as no set of
+    another group has them. ``size`` counts the runs of the set, and ``rest``
+    those from this one on.
     """
     part, whole = SIMILAR
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, counts = frequencies
+        often = np.zeros(1 << _TABLE_BITS, np.int64)
+        often[places] = counts
         for batch in batches:
             for first in range(0, len(batch), 256):
                 block = batch.slice(first, 256)
                 runs = block.column(2).flatten().to_numpy()
                 sizes = block.column(2).value_lengths().to_numpy()
                 rows, position = _repeated(sizes)
-                order = np.lexsort((runs, frequencies[_table_places(runs)], rows))
-                listed = position < (sizes - -(-sizes * part // whole) + 1)[rows]
+                frequency = often[_table_places(runs)]
+                order = np.lexsort((runs, frequency, rows))
+                listed = (position < (sizes - -(-sizes * part // whole) + 1)[rows]) & (frequency[order] > 0)
                 size = sizes[rows[listed]].astype(np.int64)
                 owners = pa.array(rows[listed])
                 yield pa.RecordBatch.from_arrays(

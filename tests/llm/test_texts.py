@@ -195,6 +195,20 @@ def test_similar_sets_share_a_rare_run(spark):
     assert {(r.a, r.b) for r in near_dedup.similar_in_large_bands(rows).collect()} == expected
 
 
+def test_only_runs_that_groups_share_are_listed(spark):
+    def run(number):  # each in a place of its own
+        return number << 44
+
+    # 200 sets of one group with runs of their own, and two similar sets, one in another group.
+    sets = [(k, 0, [run(1000 + 20 * k + j) for j in range(20)]) for k in range(200)]
+    sets += [(200, 0, [run(j) for j in range(1, 21)]), (201, 201, [run(j) for j in range(2, 22)])]
+    rows = spark.createDataFrame(sets, "id long, group long, shingles array<long>")
+    listed = near_dedup.with_rare_runs(rows, near_dedup.run_frequencies(rows)).collect()
+    assert {r.id for r in listed} == {200, 201}
+    assert {r.run for r in listed} <= {run(j) for j in range(2, 21)}
+    assert [(r.a, r.b) for r in near_dedup.similar_in_large_bands(rows).collect()] == [(200, 201)]
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     one, two = ("made up words of one text " * 3, "some other words that are made up " * 3)
     rows = [(2, one), (1, one), (1, one), (None, one), (1, two), (None, two), (None, None)]
