@@ -377,12 +377,16 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id",
     apart = stored(grouped.join(mixed, "band"), "mixed-bands")
     small = (apart.where(F.col("size") <= COMPARED_WHOLE).drop("size").join(sets, "id")
              .join(alike.select(F.col("first").alias("id"), "sketch"), "id"))
-    large = apart.where(F.col("size") > COMPARED_WHOLE).select("id", "group").distinct().join(sets, "id")
-    more = stored(similar_across(stored(small, "small-bands")).union(
-        similar_in_large_bands(stored(large, "large-bands"))), "similar-pairs")
-    if not more.isEmpty():
-        groups = linked_groups(links.union(more))
-    classes = signed.select("id", "content").distinct().join(
+    large = apart.where(F.col("size") > COMPARED_WHOLE).select("id", "group").distinct()
+    parts = []
+    if not apart.where(F.col("size") <= COMPARED_WHOLE).isEmpty():
+        parts.append(similar_across(stored(small, "small-bands")))
+    if not apart.where(F.col("size") > COMPARED_WHOLE).isEmpty():
+        parts.append(similar_in_large_bands(stored(large.join(sets, "id"), "large-bands")))
+    more = [stored(part, "similar-pairs") for part in parts]
+    if not all(part.isEmpty() for part in more):
+        groups = linked_groups(reduce(DataFrame.union, more, links))
+    classes = signed.select("id", "content").join(
         alike.select("content", "first"), "content").join(
         groups, F.col("first") == groups["id"], "left").select(
         signed["id"], F.coalesce("group", "first").alias("class_id"))
